@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from logweir import schemas
 from logweir.functions import is_blank, utf16_units
+from logweir.functions.fence import evaluate_once
 
 POISON_REASONS = ("blank_body", "malformed_json", "wrong_type", "blank_id", "too_long")
 
@@ -64,10 +65,6 @@ RECORD_FIELDS = ["event_key", "source", "level", "message", "partition_key", "ev
                  "enqueued_at"]
 
 
-def _vget(col: str, path: str) -> Column:
-    return F.expr(f"variant_get({col}, '{path}', 'variant')")
-
-
 def parse_iso_or_us(text: Column) -> Column:
     """Parse an ISO-8601 (full date, zone applied, none meaning UTC) or a
     ``MM/dd/yyyy HH:mm:ss`` (UTC) timestamp text; null when neither."""
@@ -97,29 +94,24 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
         F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]'))))
     df = df.withColumn("_complete", F.coalesce(
         F.try_variant_get("_v", "$[1]", "string") == digest, F.lit(False)))
-    df = df.withColumn("_obj", _vget("_v", "$[0]"))
-    df = df.withColumn("_is_object", F.coalesce(
-        F.schema_of_variant("_obj").startswith("OBJECT<"), F.lit(False)))
-    chosen = {}
-    for name, (camel, pascal) in FIELDS.items():
-        chosen[name] = F.coalesce(_vget("_obj", f"$.{camel}"), _vget("_obj", f"$.{pascal}"))
-    df = df.withColumns({f"_c_{n}": c for n, c in chosen.items()})
+    # The document as a map of exact-case keys to values (null unless an object).
+    df = df.withColumn("_m", F.expr("try_variant_get(_v, '$[0]', 'map<string,variant>')"))
+    df = df.withColumn("_is_object", F.col("_m").isNotNull())
+    # Each field's chosen value and its JSON type, computed once per row.
+    df = df.select("*", *[
+        F.coalesce(F.col("_m")[camel], F.col("_m")[pascal]).alias(f"_c_{n}")
+        for n, (camel, pascal) in FIELDS.items()])
+    df = df.select("*", *[F.schema_of_variant(F.col(f"_c_{n}")).alias(f"_t_{n}") for n in FIELDS])
 
     def present(n):
         return F.col(f"_c_{n}").isNotNull()
 
-    def is_string(n):
-        return F.coalesce(F.schema_of_variant(F.col(f"_c_{n}")) == "STRING", F.lit(False))
-
     def text(n):
-        return F.when(is_string(n), F.expr(f"variant_get(_c_{n}, '$', 'string')"))
-
-    def json_null(n):
-        return F.coalesce(F.expr(f"is_variant_null(_c_{n})"), F.lit(False))
+        return F.when(F.col(f"_t_{n}") == "STRING", F.expr(f"variant_get(_c_{n}, '$', 'string')"))
 
     type_ok = F.lit(True)
     for n in TYPED_FIELDS:
-        type_ok = type_ok & (~present(n) | json_null(n) | is_string(n))
+        type_ok = type_ok & (F.col(f"_t_{n}").isNull() | F.col(f"_t_{n}").isin("STRING", "VOID"))
 
     fallback_key = F.concat_ws("_", F.coalesce(F.col("partition_key"), F.lit("none")),
                                F.col("sequence_number").cast("string"),
@@ -148,7 +140,7 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
               .when(~F.col("_is_object") | ~F.col("_type_ok"), "wrong_type")
               .when(F.col("_id_present") & is_blank("_id"), "blank_id")
               .when(too_long, "too_long"))
-    df = df.withColumn("poison_reason", reason)
+    df = df.withColumn("poison_reason", evaluate_once(reason))
     ok = F.col("poison_reason").isNull()
     out = df.select(
         *[F.col(c) for c in schemas.ENVELOPE_COLUMNS if c != "partition_key"],
