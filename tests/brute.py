@@ -88,3 +88,94 @@ def decode(body, env_pk, seq, offset, now):
     event_time = (parse_ts(ts) if isinstance(ts, str) else None) or now
     return dict(event_key=key, source=source, level=level, message=message,
                 partition_key=pk, event_time=event_time), None
+
+
+REQUEST_FIELDS = ("message", "source", "level", "partitionkey")
+
+
+def _ci(obj: dict, name: str):
+    keys = sorted(k for k in obj if k.lower() == name)
+    return obj[keys[0]] if keys else ABSENT
+
+
+def parse_request(endpoint: str, body: str):
+    """(shape, events): events are dicts of bound fields, or None for a null element."""
+    try:
+        obj = json.loads(body, parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return "unparsable", []
+    if not isinstance(obj, dict):
+        return "unparsable", []
+    if endpoint == "single":
+        items = [obj]
+    else:
+        ev = _ci(obj, "events")
+        if ev is ABSENT or ev is None:
+            return "empty_list", []
+        if not isinstance(ev, list):
+            return "unparsable", []
+        items = ev
+    events = []
+    for item in items:
+        if item is None:
+            events.append(None)
+            continue
+        if not isinstance(item, dict):
+            return "unparsable", []
+        fields = {}
+        for f in REQUEST_FIELDS:
+            v = _ci(item, f)
+            if not (v is ABSENT or v is None or isinstance(v, str)):
+                return "unparsable", []
+            fields[f] = None if v is ABSENT else v
+        events.append(fields)
+    if endpoint != "single" and not events:
+        return "empty_list", []
+    return "ok", events
+
+
+def admit_event(e):
+    """(reason or None, defaulted fields)."""
+    if e is None:
+        return "null_event", None
+    source = "API" if e["source"] is None else e["source"]
+    level = "INFO" if e["level"] is None else e["level"]
+    if blank(e["message"]):
+        return "blank_message", None
+    if blank(source):
+        return "blank_source", None
+    return None, dict(message=e["message"], source=source, level=level,
+                      partition_key=e["partitionkey"])
+
+
+def outcome(endpoint, shape, events):
+    if shape != "ok":
+        return 400, 0
+    if endpoint == "single":
+        e = events[0]
+        if blank(e["message"]):
+            return 400, 0
+        if e["source"] is not None and blank(e["source"]):
+            return 500, 0
+        return 202, 1
+    if any(e is None for e in events):
+        return 500, 0
+    for i, e in enumerate(events):
+        if blank(e["message"]) or (e["source"] is not None and blank(e["source"])):
+            return 500, i
+    return 202, len(events)
+
+
+def pack(sizes, cap):
+    """Greedy order-keeping packing; None marks an oversize event."""
+    out, send, total = [], -1, 0
+    for s in sizes:
+        if s > cap:
+            out.append(None)
+        elif send >= 0 and total + s <= cap:
+            total += s
+            out.append(send)
+        else:
+            send, total = send + 1, s
+            out.append(send)
+    return out
