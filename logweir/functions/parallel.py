@@ -1,0 +1,21 @@
+"""Spreading under-partitioned input before heavy per-row work.
+
+A large table arrives as many files and row groups and is read in parallel
+as it is.  A small landed file can be a single row group, which Spark reads
+as one task; JSON parsing of such input would then run on one core.  Only
+input with fewer partitions than the cluster's default parallelism is
+redistributed (round-robin), so large inputs pay no extra shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

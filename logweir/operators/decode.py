@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from logweir import schemas
 from logweir.functions import is_blank, utf16_units
 from logweir.functions.fence import evaluate_once
+from logweir.functions.parallel import spread
 
 POISON_REASONS = ("blank_body", "malformed_json", "wrong_type", "blank_id", "too_long")
 
@@ -90,7 +91,7 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
     now_col = F.lit(now).cast("timestamp")
     body = F.col("body")
     digest = F.md5(body)
-    df = env.withColumn("_v", F.try_parse_json(
+    df = spread(env).withColumn("_v", F.try_parse_json(
         F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]'))))
     df = df.withColumn("_complete", F.coalesce(
         F.try_variant_get("_v", "$[1]", "string") == digest, F.lit(False)))

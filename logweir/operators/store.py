@@ -50,10 +50,12 @@ def dedup_batch(records: DataFrame) -> DataFrame:
             .select("_r.*").drop("batch_id"))
 
 
-def insert_if_absent(records: DataFrame, stored: DataFrame) -> DataFrame:
+def insert_if_absent(records: DataFrame, stored: DataFrame,
+                     outcomes: DataFrame | None = None) -> DataFrame:
     """Records whose key is new: deduplicated to the earliest delivery, and
     absent from the stored table."""
-    outcomes = key_outcomes(records, stored)
+    if outcomes is None:
+        outcomes = key_outcomes(records, stored)
     return outcomes.where(~F.col("stored")).select("first.*").drop("batch_id")
 
 
@@ -72,25 +74,24 @@ def stamp_rows(new_records: DataFrame, now, start_id: int) -> DataFrame:
         "enqueued_at", F.lit(now).cast("timestamp").alias("created_at"), "sequence_number")
 
 
-def batch_metrics(classified: DataFrame, stored: DataFrame) -> DataFrame:
+def batch_metrics(classified: DataFrame, stored: DataFrame,
+                  outcomes: DataFrame | None = None) -> DataFrame:
     """Per delivery batch: received, persisted, duplicates, poison.
 
     Batches count as if processed in batch-id order against the stored table
     plus what earlier batches appended: a key is persisted by the first batch
     carrying it, unless it was stored before; every other copy is a duplicate.
+    ``outcomes`` (from :func:`key_outcomes`) is reused when the caller has it.
     """
     per_batch = classified.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(F.col("poison_reason").isNotNull()).alias("poison"))
-    good = classified.where(F.col("poison_reason").isNull())
-    recs = good.select(fold("event_key").alias("_k"), F.col("batch_id").alias("_batch"),
-                       F.lit(False).alias("_stored"))
-    keys = (stored.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
-            .select("_k", F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored")))
-    firsts = (recs.unionByName(keys).groupBy("_k")
-              .agg(F.max("_stored").alias("_s"), F.min("_batch").alias("_b"))
-              .where(~F.col("_s") & F.col("_b").isNotNull())
-              .groupBy(F.col("_b").alias("batch_id")).agg(F.count(F.lit(1)).alias("persisted")))
+    if outcomes is None:
+        good = classified.where(F.col("poison_reason").isNull())
+        outcomes = key_outcomes(good, stored)
+    firsts = (outcomes.where(~F.col("stored"))
+              .groupBy(F.col("first_batch").alias("batch_id"))
+              .agg(F.count(F.lit(1)).alias("persisted")))
     return (per_batch.join(firsts, "batch_id", "left")
             .select("batch_id", "received",
                     F.coalesce("persisted", F.lit(0)).alias("persisted"), "poison")

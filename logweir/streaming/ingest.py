@@ -72,10 +72,13 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     try:
         files.replace_partitions(D.poison_of(classified).repartition("batch_id"),
                                  targets.quarantine, ["batch_id"])
-        rows = I.new_rows(classified, stored, now)
-        metrics = S.batch_metrics(classified, stored)
+        outcomes = S.key_outcomes(D.records_of(classified), stored).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        rows = I.new_rows(classified, stored, now, outcomes)
+        metrics = S.batch_metrics(classified, stored, outcomes)
         files.replace_partitions(metrics.repartition("batch_id"), targets.metrics, ["batch_id"])
         sinks.write_epoch(rows, targets.store, query_id, epoch_id)
+        outcomes.unpersist()
         return rows.count()
     finally:
         classified.unpersist()
