@@ -136,3 +136,20 @@ def upgrade_schema(legacy: DataFrame) -> DataFrame:
 
 def with_created_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("created_date", epoch_date("created_at"))
+
+
+def constraint_violations(logs: DataFrame) -> DataFrame:
+    """Stored rows that break the table's rules: a required column is null, or
+    key, source, level or partition key is longer than its limit in UTF-16
+    units.  One row per broken rule per stored row."""
+    from logweir.functions import utf16_units
+    rules = [
+        ("event_key_too_long", utf16_units("event_key") > schemas.KEY_MAX),
+        ("source_too_long", utf16_units("source") > schemas.SOURCE_MAX),
+        ("level_too_long", utf16_units("level") > schemas.LEVEL_MAX),
+        ("partition_key_too_long", utf16_units("partition_key") > schemas.PARTITION_KEY_MAX),
+    ] + [(f"{c}_null", F.col(c).isNull())
+         for c in ("source", "level", "message", "event_time", "created_at")]
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
+    return (logs.select("row_id", F.explode(F.filter(flags, lambda x: x.isNotNull()))
+                        .alias("violation")))

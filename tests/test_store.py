@@ -17,6 +17,7 @@ CASES = [
     ("compact_duplicates", P.COMPACT_DUPLICATES_SQL),
     ("backfill_store_keys", P.BACKFILL_STORE_KEYS_SQL),
     ("legacy_upgrade", P.LEGACY_UPGRADE_SQL),
+    ("constraint_violations", P.CONSTRAINT_VIOLATIONS_SQL),
 ]
 
 
@@ -123,3 +124,14 @@ def test_relational_sink_appends_once(spark, tmp_path):
     assert jdbc.append_new(rows, url, "EVENT_LOGS") == 0
     assert jdbc.append_new(rows.limit(0), url, "EVENT_LOGS") == 0
     assert jdbc.read_table(spark, url, "EVENT_LOGS").count() == n
+
+
+def test_constraint_violations_flags_made_up_rows(spark):
+    # Made-up stored rows: one clean, one with an over-long source and a null level.
+    now = dt.datetime(2026, 2, 2)
+    rows = [(1, "a", "s", "INFO", "m", None, now, None, now, None),
+            (2, "b", "x" * 101, None, "m", "\U0001F680" * 50, now, None, now, None),
+            (3, "c", "s", "INFO", "m", "\U0001F680" * 51, now, None, now, None)]
+    df = spark.createDataFrame(rows, schemas.EVENT_LOGS)
+    got = sorted((r.row_id, r.violation) for r in S.constraint_violations(df).collect())
+    assert got == [(2, "level_null"), (2, "source_too_long"), (3, "partition_key_too_long")]
