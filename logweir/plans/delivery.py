@@ -35,29 +35,17 @@ def poison_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def poison_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every poison envelope to a quarantine table keyed by batch, then
-    read the table back."""
-    path = work_dir(spark, "quarantine", fresh=True)
-    write_quarantine(D.poison_of(_classified(spark, base_dir)), path)
-    return read_quarantine(spark, path)
-
-
-QUARANTINE_COLUMNS = ["body", "partition_id", "partition_key", "sequence_number", "log_offset",
-                      "enqueued_at", "correlation_id", "batch_id", "poison_reason"]
-
-
-def write_quarantine(poison: DataFrame, path: str) -> None:
-    """Quarantine rows keyed by delivery batch: a replayed batch replaces its rows."""
-    files.replace_partitions(poison.repartition("batch_id"), path, ["batch_id"])
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
-    from logweir import schemas
-    schema = T.StructType([f for f in schemas.ENVELOPES.fields if f.name != "batch_id"]
-                          + [T.StructField("poison_reason", T.StringType()),
-                             T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(path).select(*QUARANTINE_COLUMNS)
+    """Write every poison envelope to the quarantine, with the per-batch counts
+    that key it by delivery batch, then read the quarantine back."""
+    from logweir.operators import ingest as I
+    from logweir.operators import store as S
+    targets = I.IngestTargets.under(work_dir(spark, "quarantine", fresh=True))
+    classified = _classified(spark, base_dir)
+    key = I.run_key()
+    I.write_run(D.poison_of(classified), targets.quarantine, key)
+    I.write_run(S.batch_metrics(classified, table(spark, base_dir, "event_logs")).coalesce(1),
+                targets.metrics, key)
+    return I.read_quarantine(spark, targets)
 
 
 def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

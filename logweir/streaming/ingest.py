@@ -11,8 +11,9 @@ row appended so far:
   rows with the same ids and replaces them;
 * a replay without a checkpoint reads everything again under a new query id
   and appends nothing, because every key is already stored;
-* quarantine rows and counts replace the partitions of their delivery
-  batches.
+* quarantine rows and counts are written per epoch under a run key that
+  sorts by stream start and epoch; readers keep the latest run per delivery
+  batch, so replayed batches replace their rows.
 
 Late events are stored: there is no event-time horizon on the key check.
 """
@@ -32,7 +33,6 @@ from logweir import schemas
 from logweir.operators import decode as D
 from logweir.operators import ingest as I
 from logweir.operators import store as S
-from logweir.sources import files
 from logweir.streaming import sinks
 
 LANDED_SCHEMA = T.StructType([f for f in schemas.ENVELOPES.fields if f.name != "batch_id"]
@@ -59,7 +59,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: DataFrame,
-                       targets: I.IngestTargets, now=None) -> int:
+                       targets: I.IngestTargets, now=None, started_ms: int = 0) -> int:
     """Ingest one micro-batch idempotently; returns the rows appended."""
     spark = batch.sparkSession
     if batch.isEmpty():
@@ -70,13 +70,13 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     stored = base.select(*schemas.STORED_COLUMNS).unionByName(appended)
     classified = D.classify_envelopes(batch, now).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files.replace_partitions(D.poison_of(classified).repartition("batch_id"),
-                                 targets.quarantine, ["batch_id"])
+        key = I.run_key(started_ms, query_id, epoch_id)
+        I.write_run(D.poison_of(classified), targets.quarantine, key)
         outcomes = S.key_outcomes(D.records_of(classified), stored).persist(
             StorageLevel.MEMORY_AND_DISK)
         rows = I.new_rows(classified, stored, now, outcomes)
         metrics = S.batch_metrics(classified, stored, outcomes)
-        files.replace_partitions(metrics.repartition("batch_id"), targets.metrics, ["batch_id"])
+        I.write_run(metrics.coalesce(1), targets.metrics, key)
         sinks.write_epoch(rows, targets.store, query_id, epoch_id)
         outcomes.unpersist()
         return rows.count()
@@ -94,9 +94,10 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
     drills use it to stop the stream at that point."""
     stream = read_log_stream(spark, log_path, max_files_per_trigger, since)
     key = sinks.stream_key(checkpoint)
+    started_ms = sinks.stream_started_ms(spark, checkpoint)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        ingest_micro_batch(batch, epoch_id, key, base, targets)
+        ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms)
         if after_write is not None:
             after_write(epoch_id)
 

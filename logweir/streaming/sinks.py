@@ -19,6 +19,32 @@ def stream_key(checkpoint: str) -> str:
     return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
+def stream_started_ms(spark: SparkSession, checkpoint: str) -> int:
+    """When the stream behind ``checkpoint`` first started (epoch ms).
+
+    Kept in a marker file beside the checkpoint so that restarts reuse it and
+    run keys of a later stream (after a lost checkpoint) sort after it.
+    """
+    import time
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "-started")
+    fs = marker.getFileSystem(conf)
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+        finally:
+            stream.close()
+    now = int(time.time() * 1000)
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(str(now).encode("utf-8")))
+    finally:
+        out.close()
+    return now
+
+
 def epoch_path(root: str, query_id: str, epoch_id: int) -> str:
     return f"{root.rstrip('/')}/query={query_id}/epoch={epoch_id}"
 

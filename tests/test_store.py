@@ -58,13 +58,13 @@ def test_ingest_laws(spark, folder, tmp_path):
     assert sum(m.persisted for m in metrics) == len(keys)
     assert sum(m.received for m in metrics) == env.count()
     # The quarantine holds exactly the poison rows.
-    poison_rows = I.read_quarantine(spark, targets.quarantine).count()
+    poison_rows = I.read_quarantine(spark, targets).count()
     assert poison_rows == sum(m.poison for m in metrics)
     # A second run over the same input appends nothing and keeps counts whole.
     again = I.ingest(env, logs, NOW, targets).collect()
     assert again == []
     assert I.read_store(spark, targets.store).count() == len(keys)
-    assert I.read_quarantine(spark, targets.quarantine).count() == poison_rows
+    assert I.read_quarantine(spark, targets).count() == poison_rows
     metrics2 = {m.batch_id: m for m in I.read_metrics(spark, targets.metrics).collect()}
     assert all(m.persisted == 0 for m in metrics2.values())
 
