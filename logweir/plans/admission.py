@@ -7,6 +7,7 @@ table.  Batch limits are the producer's: 500 events, 100 ms ticks, 1 MB sends.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,9 +29,13 @@ REJECT_SCHEMA = T.StructType([
 
 def run_admission(requests: DataFrame, log_path: str, rejects_path: str) -> None:
     """Append accepted, encoded events to the log folder and write the reject
-    table.  Each is written once from the parsed requests."""
-    A.accepted_events(requests).write.mode("append").parquet(log_path)
-    A.rejected_events(requests).write.mode("append").parquet(rejects_path)
+    table, both from one parse of the requests."""
+    parsed = A.parse_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        A.accepted_events(requests, parsed=parsed).write.mode("append").parquet(log_path)
+        A.rejected_events(requests, parsed=parsed).write.mode("append").parquet(rejects_path)
+    finally:
+        parsed.unpersist()
 
 
 def admission_job(spark: SparkSession, base_dir: str) -> DataFrame:

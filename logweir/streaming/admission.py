@@ -38,14 +38,16 @@ def admit_micro_batch(batch: DataFrame, epoch_id: int, key: str, log_root: str,
     spark = batch.sparkSession
     if batch.isEmpty():
         return
+    parsed = A.parse_requests(batch).persist()
     logged = sinks.read_epochs(spark, log_root, accepted_schema, exclude=(key, epoch_id))
-    fresh = A.accepted_events(batch).join(logged.select("request_id", "pos"),
+    fresh = A.accepted_events(batch, parsed=parsed).join(logged.select("request_id", "pos"),
                                           ["request_id", "pos"], "left_anti")
     sinks.write_epoch(fresh, log_root, key, epoch_id)
     seen = sinks.read_epochs(spark, rejects_root, reject_schema, exclude=(key, epoch_id))
-    rejects = A.rejected_events(batch).join(
+    rejects = A.rejected_events(batch, parsed=parsed).join(
         seen.select("request_id").distinct(), "request_id", "left_anti")
     sinks.write_epoch(rejects, rejects_root, key, epoch_id)
+    parsed.unpersist()
 
 
 def start_admission_stream(spark: SparkSession, requests_path: str, log_root: str,
