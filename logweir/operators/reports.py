@@ -12,6 +12,8 @@ holds a large share of the rows does not land in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -279,14 +281,18 @@ def filter_logs(logs: DataFrame, sources=None, now=None, lookback=None,
     if lookback is not None:
         if now is None:
             raise ValueError("now is required with a lookback")
-        micros = int(lookback.total_seconds() * 1_000_000)
-        rows = rows.where(F.col("event_time") > F.timestamp_micros(
-            F.unix_micros(F.lit(now).cast("timestamp")) - F.lit(micros)))
+        # A literal bound, so the comparison reaches the Parquet scan.
+        bound = _as_datetime(now) - lookback
+        rows = rows.where(F.col("event_time") > F.lit(bound))
     if require_inserted:
         rows = rows.where(F.col("created_at").isNotNull())
     return rows
 
 
+def _as_datetime(value) -> dt.datetime:
+    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+
+
 def lookup_logs(logs: DataFrame, level: str | None = None,
                 partition_key: str | None = None) -> DataFrame:
     """Rows by level and/or partition key (case and trailing spaces ignored),

@@ -29,12 +29,36 @@ def _survivor_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in fields + ["batch_id"]])
 
 
-def key_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
+# Largest number of distinct incoming keys broadcast to probe the stored keys.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def stored_keys_for(records: DataFrame, stored: DataFrame,
+                    broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Folded stored keys that can matter for ``records``.
+
+    When the incoming records carry at most ``broadcast_limit`` distinct keys
+    (a bounded micro-batch), those keys are broadcast and the stored key
+    column is semi-joined against them while it is scanned: only the matches
+    leave the scan, and the stored table is never shuffled.  Beyond the limit
+    every stored key takes part in the grouping.
+    """
+    keys = stored.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
+    if broadcast_limit <= 0:
+        return keys
+    incoming = records.select(fold("event_key").alias("_k")).distinct()
+    if incoming.count() > broadcast_limit:
+        return keys
+    return keys.join(F.broadcast(incoming), "_k", "left_semi")
+
+
+def key_outcomes(records: DataFrame, stored: DataFrame,
+                 broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """One row per folded key seen in ``records``: whether it is already
     stored, the first delivery batch carrying it, and its earliest delivery."""
     recs = records.select(fold("event_key").alias("_k"), _survivor_struct().alias("_r"),
                           F.col("batch_id").alias("_batch"), F.lit(False).alias("_stored"))
-    keys = (stored.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
+    keys = (stored_keys_for(records, stored, broadcast_limit)
             .select("_k", F.lit(None).cast(recs.schema["_r"].dataType).alias("_r"),
                     F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored")))
     return (recs.unionByName(keys).groupBy("_k")

@@ -59,8 +59,13 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: DataFrame,
-                       targets: I.IngestTargets, now=None, started_ms: int = 0) -> int:
-    """Ingest one micro-batch idempotently; returns the rows appended."""
+                       targets: I.IngestTargets, now=None, started_ms: int = 0,
+                       base_max_id: int | None = None) -> int:
+    """Ingest one micro-batch idempotently; returns the rows appended.
+
+    ``base_max_id`` is the base table's highest row id, computed once per
+    stream; the highest id appended so far comes from the appended rows only.
+    """
     spark = batch.sparkSession
     if batch.isEmpty():
         return 0
@@ -74,7 +79,10 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
         I.write_run(D.poison_of(classified), targets.quarantine, key)
         outcomes = S.key_outcomes(D.records_of(classified), stored).persist(
             StorageLevel.MEMORY_AND_DISK)
-        rows = I.new_rows(classified, stored, now, outcomes)
+        start_id = None
+        if base_max_id is not None:
+            start_id = max(base_max_id, S.max_row_id(appended))
+        rows = I.new_rows(classified, stored, now, outcomes, start_id)
         metrics = S.batch_metrics(classified, stored, outcomes)
         I.write_run(metrics.coalesce(1), targets.metrics, key)
         sinks.write_epoch(rows, targets.store, query_id, epoch_id)
@@ -95,9 +103,11 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
     stream = read_log_stream(spark, log_path, max_files_per_trigger, since)
     key = sinks.stream_key(checkpoint)
     started_ms = sinks.stream_started_ms(spark, checkpoint)
+    base_max_id = S.max_row_id(base)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms)
+        ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms,
+                           base_max_id=base_max_id)
         if after_write is not None:
             after_write(epoch_id)
 

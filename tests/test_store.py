@@ -135,3 +135,13 @@ def test_constraint_violations_flags_made_up_rows(spark):
     df = spark.createDataFrame(rows, schemas.EVENT_LOGS)
     got = sorted((r.row_id, r.violation) for r in S.constraint_violations(df).collect())
     assert got == [(2, "level_null"), (2, "source_too_long"), (3, "partition_key_too_long")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_probe_paths_agree(spark, folder):
+    env, logs = _tables(spark, folder)
+    recs = D.records_of(D.classify_envelopes(env, NOW))
+    probed = S.key_outcomes(recs, logs, broadcast_limit=10_000_000)
+    full = S.key_outcomes(recs, logs, broadcast_limit=0)
+    assert probed.count() == full.count()
+    assert probed.exceptAll(full).count() == 0
