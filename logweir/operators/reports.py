@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions import (
-    fold, fold_in, int_div, micros_floor, millis_between, seconds_between, truncated_mean,
+    fold, fold_in, micros_floor, millis_between, seconds_between, truncated_mean,
 )
 from logweir.functions.clock import Y2K_EPOCH_SECONDS
 

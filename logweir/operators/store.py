@@ -111,8 +111,17 @@ def batch_metrics(classified: DataFrame, stored: DataFrame,
         F.count(F.lit(1)).alias("received"),
         F.count_if(F.col("poison_reason").isNotNull()).alias("poison"))
     if outcomes is None:
+        # Only the first batch and the stored flag are needed: fixed-width
+        # values, so the grouping runs as a hash aggregate.
         good = classified.where(F.col("poison_reason").isNull())
-        outcomes = key_outcomes(good, stored)
+        recs = good.select(fold("event_key").alias("_k"), F.col("batch_id").alias("_batch"),
+                           F.lit(False).alias("_stored"))
+        keys = stored_keys_for(good, stored).select(
+            "_k", F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
+        outcomes = (recs.unionByName(keys).groupBy("_k")
+                    .agg(F.max("_stored").alias("stored"),
+                         F.min("_batch").alias("first_batch"))
+                    .where(F.col("first_batch").isNotNull()))
     firsts = (outcomes.where(~F.col("stored"))
               .groupBy(F.col("first_batch").alias("batch_id"))
               .agg(F.count(F.lit(1)).alias("persisted")))

@@ -9,7 +9,6 @@ overwrite), and rewritten tables go to a new version folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir import schemas
