@@ -34,14 +34,16 @@ BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def stored_keys_for(records: DataFrame, stored: DataFrame,
-                    broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                    broadcast_limit: int = 0) -> DataFrame:
     """Folded stored keys that can matter for ``records``.
 
     When the incoming records carry at most ``broadcast_limit`` distinct keys
     (a bounded micro-batch), those keys are broadcast and the stored key
     column is semi-joined against them while it is scanned: only the matches
     leave the scan, and the stored table is never shuffled.  Beyond the limit
-    every stored key takes part in the grouping.
+    every stored key takes part in the grouping.  Counting the incoming keys
+    costs a pass over them, so the probe is for bounded input (the streaming
+    micro-batches); ``0`` (the default) skips it.
     """
     keys = stored.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
     if broadcast_limit <= 0:
@@ -53,7 +55,7 @@ def stored_keys_for(records: DataFrame, stored: DataFrame,
 
 
 def key_outcomes(records: DataFrame, stored: DataFrame,
-                 broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                 broadcast_limit: int = 0) -> DataFrame:
     """One row per folded key seen in ``records``: whether it is already
     stored, the first delivery batch carrying it, and its earliest delivery."""
     recs = records.select(fold("event_key").alias("_k"), _survivor_struct().alias("_r"),

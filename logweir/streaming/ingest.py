@@ -77,7 +77,9 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     try:
         key = I.run_key(started_ms, query_id, epoch_id)
         I.write_run(D.poison_of(classified), targets.quarantine, key)
-        outcomes = S.key_outcomes(D.records_of(classified), stored).persist(
+        # A micro-batch is bounded: probe the stored keys with its own keys.
+        outcomes = S.key_outcomes(D.records_of(classified), stored,
+                                  broadcast_limit=S.BROADCAST_KEY_LIMIT).persist(
             StorageLevel.MEMORY_AND_DISK)
         start_id = None
         if base_max_id is not None:
