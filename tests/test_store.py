@@ -145,3 +145,20 @@ def test_key_probe_paths_agree(spark, folder):
     full = S.key_outcomes(recs, logs, broadcast_limit=0)
     assert probed.count() == full.count()
     assert probed.exceptAll(full).count() == 0
+
+
+def test_horizon_bounds_the_key_check(spark, tmp_path):
+    env, logs = _tables(spark, "sf0.01")
+    exact = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "a")))
+    wide = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "b")),
+                    horizon=dt.timedelta(days=3650))
+    assert _keys(exact) == _keys(wide)
+    # A horizon shorter than the gap to the earlier copies lets some stored keys
+    # through again: the reason the exact check is the default.
+    narrow = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "c")),
+                      horizon=dt.timedelta(seconds=0))
+    assert set(_keys(exact)) <= set(_keys(narrow))
+
+
+def _keys(df):
+    return sorted(r[0] for r in df.select(F.lower(F.rtrim("event_key"))).collect())
