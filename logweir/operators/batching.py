@@ -12,10 +12,11 @@ as an ``aggregate`` fold over the batch's sorted sizes; a batch holds at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import guid_from
+from logweir.operators.ordinal import with_ordinal
 
 MAX_EVENTS = 500
 MAX_WAIT_MS = 100
@@ -34,16 +35,19 @@ def assign_batches(events: DataFrame, max_events: int = MAX_EVENTS,
     """Per accepted event: its producer's tick, batch number within the tick
     (every ``max_events`` in arrival order) and the batch's correlation id.
 
-    The window is partitioned by (producer, tick): one producer's events in
-    one timer tick, which the producer's own send rate bounds.
+    An event's position in its (producer, tick) group is its dense rank in
+    the global order minus the rank of the group's first event.  The global
+    rank comes from range partitioning, so even a tick holding a large share
+    of all events is numbered by many tasks, not gathered into one.
     """
     ticked = events.withColumn("tick_start", tick_start("event_time", max_wait_ms))
-    order = Window.partitionBy("producer_id", "tick_start").orderBy(
-        "event_time", "request_id", "pos")
-    numbered = ticked.withColumn(
+    numbered = with_ordinal(
+        ticked, ["producer_id", "tick_start", "event_time", "request_id", "pos"], "_ord")
+    firsts = numbered.groupBy("producer_id", "tick_start").agg(F.min("_ord").alias("_first"))
+    numbered = numbered.join(firsts, ["producer_id", "tick_start"]).withColumn(
         "batch_no",
-        F.call_function("div", F.row_number().over(order) - F.lit(1), F.lit(int(max_events)))
-        .cast("int"))
+        F.call_function("div", F.col("_ord") - F.col("_first"), F.lit(int(max_events)))
+        .cast("int")).drop("_ord", "_first")
     return numbered.withColumn(
         "correlation_id", guid_from("batch", "producer_id", F.unix_micros("tick_start"),
                                     "batch_no"))

@@ -153,3 +153,22 @@ def test_batches_close_at_size(spark):
     sizes = sorted(r["count"] for r in out.groupBy("correlation_id").count().collect())
     assert sizes == [1, 500, 500]
     assert out.select("batch_no").distinct().count() == 3
+
+
+def test_batch_numbers_match_brute_force(spark):
+    req = spark.read.schema(REQUESTS).parquet(f"{sf_dir('sf0.01')}/requests.parquet")
+    events = A.accepted_events(req, with_producer=True)
+    got = {(r.request_id, r.pos): r for r in B.assign_batches(events, 3, 100).collect()}
+    groups = {}
+    for r in events.select("request_id", "pos", "producer_id", "event_time").collect():
+        micros = int(r.event_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+        groups.setdefault((r.producer_id, micros - micros % 100_000), []).append(r)
+    ids = {}
+    for (producer, tick), rows in groups.items():
+        rows.sort(key=lambda r: (r.event_time, r.request_id, r.pos))
+        for k, r in enumerate(rows):
+            g = got[(r.request_id, r.pos)]
+            assert g.batch_no == k // 3
+            ids.setdefault((producer, tick, k // 3), set()).add(g.correlation_id)
+    assert all(len(v) == 1 for v in ids.values())
+    assert len({next(iter(v)) for v in ids.values()}) == len(ids)
