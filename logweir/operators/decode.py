@@ -33,6 +33,7 @@ from logweir import schemas
 from logweir.functions import is_blank, utf16_units
 from logweir.functions.fence import evaluate_once
 from logweir.functions.parallel import spread
+from logweir.session import prepare_session
 
 POISON_REASONS = ("blank_body", "malformed_json", "wrong_type", "blank_id", "too_long")
 
@@ -88,6 +89,7 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
     ``now`` is the time given to events whose timestamp is absent, not a
     string, or unparsable.
     """
+    prepare_session(env.sparkSession)
     now_col = F.lit(now).cast("timestamp")
     body = F.col("body")
     digest = F.md5(body)
