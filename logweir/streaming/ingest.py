@@ -73,7 +73,7 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     appended = sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS,
                                  exclude=(query_id, epoch_id))
     stored = base.select(*schemas.STORED_COLUMNS).unionByName(appended)
-    classified = D.classify_envelopes(batch, now).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
     try:
         key = I.run_key(started_ms, query_id, epoch_id)
         I.write_run(D.poison_of(classified), targets.quarantine, key)
