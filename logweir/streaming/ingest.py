@@ -60,11 +60,14 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: DataFrame,
                        targets: I.IngestTargets, now=None, started_ms: int = 0,
-                       base_max_id: int | None = None) -> int:
+                       high_water: dict | None = None) -> int:
     """Ingest one micro-batch idempotently; returns the rows appended.
 
-    ``base_max_id`` is the base table's highest row id, computed once per
-    stream; the highest id appended so far comes from the appended rows only.
+    ``high_water`` holds the highest row id stored so far (``{"id": n}``),
+    computed once when the stream starts and raised after each epoch, so no
+    micro-batch scans the id column.  A restart recomputes it, so a replayed
+    epoch numbers its rows above its earlier attempt, whose folder it then
+    replaces: ids stay distinct.
     """
     spark = batch.sparkSession
     if batch.isEmpty():
@@ -81,15 +84,16 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
         outcomes = S.key_outcomes(D.records_of(classified), stored,
                                   broadcast_limit=S.BROADCAST_KEY_LIMIT).persist(
             StorageLevel.MEMORY_AND_DISK)
-        start_id = None
-        if base_max_id is not None:
-            start_id = max(base_max_id, S.max_row_id(appended))
+        start_id = None if high_water is None else high_water["id"]
         rows = I.new_rows(classified, stored, now, outcomes, start_id)
         metrics = S.batch_metrics(classified, stored, outcomes)
         I.write_run(metrics.coalesce(1), targets.metrics, key)
         sinks.write_epoch(rows, targets.store, query_id, epoch_id)
         outcomes.unpersist()
-        return rows.count()
+        top = rows.agg(F.max("row_id"), F.count(F.lit(1))).first()
+        if high_water is not None and top[0] is not None:
+            high_water["id"] = max(high_water["id"], int(top[0]))
+        return int(top[1])
     finally:
         classified.unpersist()
 
@@ -105,11 +109,13 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
     stream = read_log_stream(spark, log_path, max_files_per_trigger, since)
     key = sinks.stream_key(checkpoint)
     started_ms = sinks.stream_started_ms(spark, checkpoint)
-    base_max_id = S.max_row_id(base)
+    high_water = {"id": S.max_row_id(
+        base.select(*schemas.STORED_COLUMNS).unionByName(
+            sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS)))}
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms,
-                           base_max_id=base_max_id)
+                           high_water=high_water)
         if after_write is not None:
             after_write(epoch_id)
 
