@@ -60,23 +60,30 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: DataFrame,
                        targets: I.IngestTargets, now=None, started_ms: int = 0,
-                       high_water: dict | None = None) -> int:
+                       high_water: dict | None = None, horizon=None) -> int:
     """Ingest one micro-batch idempotently; returns the rows appended.
 
     ``high_water`` holds the highest row id stored so far (``{"id": n}``),
     computed once when the stream starts and raised after each epoch, so no
     micro-batch scans the id column.  A restart recomputes it, so a replayed
     epoch numbers its rows above its earlier attempt, whose folder it then
-    replaces: ids stay distinct.
+    replaces: ids stay distinct.  ``horizon`` (opt-in) limits the key check
+    to rows stored recently; see ``operators.ingest.horizon_start``.
     """
     spark = batch.sparkSession
     if batch.isEmpty():
         return 0
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
+    since = I.horizon_start(classified, horizon)
     appended = sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS,
                                  exclude=(query_id, epoch_id))
-    stored = base.select(*schemas.STORED_COLUMNS).unionByName(appended)
-    classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
+    base_rows = base.select(*schemas.STORED_COLUMNS)
+    everything = base_rows.unionByName(appended)
+    if since is not None:
+        base_rows = base_rows.where(F.col("created_at") >= F.lit(since))
+        appended = appended.where(F.col("created_at") >= F.lit(since))
+    stored = base_rows.unionByName(appended)
     try:
         key = I.run_key(started_ms, query_id, epoch_id)
         I.write_run(D.poison_of(classified), targets.quarantine, key)
@@ -84,7 +91,8 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
         outcomes = S.key_outcomes(D.records_of(classified), stored,
                                   broadcast_limit=S.BROADCAST_KEY_LIMIT).persist(
             StorageLevel.MEMORY_AND_DISK)
-        start_id = None if high_water is None else high_water["id"]
+        # Ids must clear every stored row, not only those inside the horizon.
+        start_id = S.max_row_id(everything) if high_water is None else high_water["id"]
         rows = I.new_rows(classified, stored, now, outcomes, start_id)
         metrics = S.batch_metrics(classified, stored, outcomes)
         I.write_run(metrics.coalesce(1), targets.metrics, key)
@@ -102,7 +110,8 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
                         targets: I.IngestTargets, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         processing_time: str | None = None, since=None,
-                        after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+                        after_write: Callable[[int], None] | None = None,
+                        horizon=None) -> StreamingQuery:
     """Start the ingest stream.  ``after_write`` (if given) is called with the
     epoch id after the epoch's writes and before Spark commits it; recovery
     drills use it to stop the stream at that point."""
@@ -115,7 +124,7 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms,
-                           high_water=high_water)
+                           high_water=high_water, horizon=horizon)
         if after_write is not None:
             after_write(epoch_id)
 
