@@ -29,9 +29,11 @@ def with_ordinal(df: DataFrame, order_by: list, name: str = "ordinal",
     numbering to be reproducible.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input; merged partitions stay in range order.
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+              else df.repartitionByRange(*cols)).sortWithinPartitions(*cols)
     checkpoint_root(spark)
     tagged = ranged.withColumns({
         "_pid": F.spark_partition_id(),
