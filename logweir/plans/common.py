@@ -24,8 +24,9 @@ def latest_run_end(spark: SparkSession, base_dir: str):
     """End of the most recent planned run (start + planned seconds)."""
     runs = table(spark, base_dir, "runs")
     return scalar(runs.orderBy(F.col("started_at").desc(), F.col("run_id")).select(
-        F.timestamp_seconds(F.unix_micros("started_at") / F.lit(1_000_000)
-                            + F.col("planned_seconds")).alias("end")).limit(1))
+        F.timestamp_micros(F.unix_micros("started_at")
+                           + F.col("planned_seconds").cast("long") * F.lit(1_000_000))
+        .alias("end")).limit(1))
 
 
 def latest_generator_run(spark: SparkSession, base_dir: str) -> str | None:
