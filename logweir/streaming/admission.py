@@ -36,9 +36,11 @@ def read_request_stream(spark: SparkSession, path: str,
 def admit_micro_batch(batch: DataFrame, epoch_id: int, key: str, log_root: str,
                       rejects_root: str, accepted_schema, reject_schema) -> None:
     spark = batch.sparkSession
-    if batch.isEmpty():
-        return
+    # The source is scanned once: every later read uses the persisted rows.
     parsed = A.parse_requests(batch).persist()
+    if parsed.isEmpty():
+        parsed.unpersist()
+        return
     logged = sinks.read_epochs(spark, log_root, accepted_schema, exclude=(key, epoch_id))
     fresh = A.accepted_events(batch, parsed=parsed).join(logged.select("request_id", "pos"),
                                           ["request_id", "pos"], "left_anti")

@@ -71,10 +71,12 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     to rows stored recently; see ``operators.ingest.horizon_start``.
     """
     spark = batch.sparkSession
-    if batch.isEmpty():
-        return 0
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # The source is scanned once: every later read uses the persisted rows.
     classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
+    if classified.isEmpty():
+        classified.unpersist()
+        return 0
     since = I.horizon_start(classified, horizon)
     appended = sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS,
                                  exclude=(query_id, epoch_id))
