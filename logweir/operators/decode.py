@@ -67,20 +67,22 @@ RECORD_FIELDS = ["event_key", "source", "level", "message", "partition_key", "ev
                  "enqueued_at"]
 
 
-def parse_iso_or_us(text: Column) -> Column:
-    """Parse an ISO-8601 (full date, zone applied, none meaning UTC) or a
-    ``MM/dd/yyyy HH:mm:ss`` (UTC) timestamp text; null when neither."""
+def iso_normalized(text: Column) -> Column:
+    """An ISO-8601 text completed to date, time with seconds, and zone
+    (``Z`` when none is given), ready for a timestamp cast."""
     def part(i):
         return F.regexp_extract(text, ISO_PATTERN, i)
-    iso = F.concat(part(1), F.lit("T"),
-                   F.when(part(2) == "", F.lit("00:00")).otherwise(part(2)),
-                   F.when(part(3) == "", F.lit(":00")).otherwise(part(3)),
-                   part(4),
-                   F.when(part(5) == "", F.lit("Z")).otherwise(part(5)))
-    iso_ts = F.when(text.rlike(ISO_PATTERN), F.expr("try_cast(_iso_text AS TIMESTAMP)"))
-    us_ts = F.when(text.rlike(US_PATTERN), F.try_to_timestamp(
+    return F.concat(part(1), F.lit("T"),
+                    F.when(part(2) == "", F.lit("00:00")).otherwise(part(2)),
+                    F.when(part(3) == "", F.lit(":00")).otherwise(part(3)),
+                    part(4),
+                    F.when(part(5) == "", F.lit("Z")).otherwise(part(5)))
+
+
+def us_timestamp(text: Column) -> Column:
+    """A ``MM/dd/yyyy HH:mm:ss`` text as a UTC timestamp; null otherwise."""
+    return F.when(text.rlike(US_PATTERN), F.try_to_timestamp(
         F.concat(text, F.lit(" +0000")), F.lit(US_FORMAT + " Z")))
-    return iso, iso_ts, us_ts
 
 
 def classify_envelopes(env: DataFrame, now) -> DataFrame:
@@ -131,9 +133,10 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
         "_ts_text": text("timestamp"),
     })
     df = df.withColumn("_key", F.when(F.col("_id_present"), F.col("_id")).otherwise(fallback_key))
-    iso_text, iso_ts, us_ts = parse_iso_or_us(F.col("_ts_text"))
-    df = df.withColumn("_iso_text", iso_text)
-    df = df.withColumn("_event_time", F.coalesce(iso_ts, us_ts, now_col))
+    ts_text = F.col("_ts_text")
+    df = df.withColumn("_iso_text", F.when(ts_text.rlike(ISO_PATTERN), iso_normalized(ts_text)))
+    df = df.withColumn("_event_time", F.coalesce(
+        F.col("_iso_text").try_cast("timestamp"), us_timestamp(ts_text), now_col))
     too_long = ((utf16_units("_key") > schemas.KEY_MAX)
                 | (utf16_units("_source") > schemas.SOURCE_MAX)
                 | (utf16_units("_level") > schemas.LEVEL_MAX)
