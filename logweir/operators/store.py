@@ -188,3 +188,25 @@ def constraint_violations(logs: DataFrame) -> DataFrame:
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
     return (logs.select("row_id", F.explode(F.filter(flags, lambda x: x.isNotNull()))
                         .alias("violation")))
+
+
+def duplicate_rows(logs: DataFrame) -> DataFrame:
+    """Every stored row whose key (case and trailing spaces ignored) is stored
+    more than once, with ``copy_no``: its place among the copies by row id (1
+    is the row that should have won) and ``copies``.
+
+    The place is the row's rank in the global (key, row id) order minus the
+    rank of its key's first row, so a key with a great many copies is
+    numbered by many tasks rather than one.
+    """
+    keyed = logs.where(F.col("event_key").isNotNull()).select(
+        "row_id", "event_key", "source", "created_at", "sequence_number",
+        fold("event_key").alias("_k"))
+    counts = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("copies"),
+                                     F.min("row_id").alias("_first_id"))
+    repeated = keyed.join(counts.where(F.col("copies") > 1), "_k")
+    numbered = with_ordinal(repeated, ["_k", "row_id"], "_ord")
+    firsts = numbered.groupBy("_k").agg(F.min("_ord").alias("_first"))
+    return (numbered.join(firsts, "_k")
+            .select("row_id", "event_key", "source", "created_at", "sequence_number",
+                    (F.col("_ord") - F.col("_first") + F.lit(1)).alias("copy_no"), "copies"))

@@ -18,6 +18,7 @@ CASES = [
     ("backfill_store_keys", P.BACKFILL_STORE_KEYS_SQL),
     ("legacy_upgrade", P.LEGACY_UPGRADE_SQL),
     ("constraint_violations", P.CONSTRAINT_VIOLATIONS_SQL),
+    ("duplicate_rows", P.DUPLICATE_ROWS_SQL),
 ]
 
 
