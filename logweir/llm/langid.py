@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LEVEL = 3
 BLOCK_BYTES = 4096
-MIN_MARGIN = 0.005
+MIN_MARGIN = 0.002
 MAX_LANGUAGES = 500
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
