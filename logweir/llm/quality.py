@@ -35,7 +35,7 @@ MIN_CHARS_JUDGED, MIN_WORDS_JUDGED = 200, 50
 MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.47
 
 # Characters of each class; all other characters of words make up one more.
-CLASSES = {"upper": r"\p{Lu}+", "digit": "[0-9]+", "stop": "[.,;:!?]+", "symbol": f"{SYMBOLS}+"}
+CLASSES = {"upper": r"\p{Lu}", "digit": "[0-9]", "stop": "[.,;:!?]", "symbol": SYMBOLS}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,8 +79,8 @@ def base_figures(text: Column, words: Column) -> dict[str, Column]:
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.regexp_replace(whole, WORD_BREAK, "")).cast("long"),
-        "n_symbols": (F.length(whole) - F.length(F.regexp_replace(whole, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words).cast("long"),
     }
@@ -88,7 +88,7 @@ def base_figures(text: Column, words: Column) -> dict[str, Column]:
 
 def _class_counts(text: Column, word_chars: Column) -> Column:
     """Characters of each class, and last of none."""
-    named = F.array(*(F.length(text) - F.length(F.regexp_replace(text, own, "")) for own in CLASSES.values()))
+    named = F.array(*(F.regexp_count(text, F.lit(own)) for own in CLASSES.values()))
     return let(named, lambda n: F.concat(n, F.array(
         word_chars.cast("int") - F.aggregate(n, F.lit(0), lambda total, v: total + v))))
 
