@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     in_bands = classes.select("node", F.explode("bands").alias("band"))
     shared = (in_bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
               .where("hub < last").select("band", "hub"))
-    clusters = connected_components(in_bands.join(shared, "band").where("node != hub")
+    clusters = connected_components(in_bands.join(shared.hint("merge"), "band").where("node != hub")
                                     .select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
     of_cluster = clusters.withColumnRenamed("component", "cluster")
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         classes.select("node", "digest", (F.col("n_shingles") + SHINGLES_IN_BLOCK // NODES_IN_BLOCK)
                        .alias("weight")), "node")
     groups = connected_components(_links_in_blocks(
-        texts.select(F.col("doc_id").alias("node"), "text").join(stored(candidates), "node"),
+        texts.select(F.col("doc_id").alias("node"), "text").join(stored(candidates).hint("merge"), "node"),
         "text, digest", SHINGLES_IN_BLOCK, _are_similar(percent)))
 
     of_class = classes.select("node", "digest").join(groups, "node", "left").select(
