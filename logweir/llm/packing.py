@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 1
 CACHED_WORDS = 400_000
 
 _BLANKS = re.compile(r"[ \n\t\r]+")
+_STOPS = ".,;:!?"
 
 
 class RoomTree:
@@ -105,29 +106,64 @@ def plan_packing(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(plan, columns=["length", "first", "pieces", "sequence", "offset"])
 
 
+class WordCodes:
+    """The ids of words between blanks, as little-endian bytes.
+
+    No token spans white space, or a letter and the stop behind it.  So each
+    distinct word is encoded once, without its stops, and then looked up.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._known: dict[str, bytes] = {}
+
+    def _encode(self, words: list[str]) -> None:
+        # Words of letters end with exactly one word-end token, so many can be
+        # encoded as one text and told apart afterwards.
+        plain = [w for w in words if w.isalpha()]
+        for at in range(0, len(plain), 10_000):
+            part = plain[at:at + 10_000]
+            code = self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(code.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+            if len(ends) == len(part):
+                data, starts = ids.tobytes(), [0, *ends[:-1].tolist()]
+                self._known.update(zip(part, (data[a:b] for a, b in zip(starts, ends.tolist(), strict=True)),
+                                       strict=True))
+        rest = [w for w in words if w not in self._known]
+        for word, code in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self._known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def of(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        words = _BLANKS.split(text)
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        if new := set(words).difference(self._known):
+            stems = {w: s for w in new if (s := w.rstrip(_STOPS)) != w and s[-1:].isalnum()}
+            parts = {p for w in new for p in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
+            self._encode(list(parts.difference(self._known)))
+            self._known.update((w, self._known[s] + self._known[w[len(s):]]) for w, s in stems.items())
+        return b"".join(map(self._known.__getitem__, words))
+
+
 def _tokenised(path: str, capacity: int):
     """A task that turns documents into pieces of at most ``capacity`` ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
+        codes = WordCodes(path)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        # No token spans white space, so words are encoded once and then looked up.
-        known: dict[str, bytes] = {}
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = _BLANKS.split(text or "")
-                new = [w for w in set(words) if w not in known]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(code.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = codes.of(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4
