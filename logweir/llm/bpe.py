@@ -1,14 +1,10 @@
-"""Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
+"""Byte-level byte-pair encoding and decoding.
 
-Most words of a corpus repeat, so only distinct words are encoded.  A task
-splits its documents into words, block by block, and keeps each document as
-numbers into the block's list of distinct words.  The words are then encoded by
-built-in functions: a fold merges the two neighbours of lowest rank, again and
-again, with the ranks held in a literal map.  Last, each document's ids are put
-together from those of its words.  No step moves rows between tasks.
-
-Bytes are written as the characters U+0000 to U+00FF, one for each byte, so
-that string functions apply to them.
+Most words of a corpus repeat, so a task encodes each distinct word once and
+then looks it up.  A word starts as single bytes, and the two neighbours of
+lowest rank are merged again and again, by a map from tokens to ranks.  A heap
+finds the next merge, so even a word of a million bytes takes little more than
+linear time.  Decoding puts the tokens' bytes together.
 
 Defined results: null text counts as empty and has no ids.  Repeated rows get
 equal results.
@@ -17,23 +13,18 @@ equal results.
 from __future__ import annotations
 
 import base64
-import hashlib
-import json
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 16_000_000
-BUCKETS = 1 << 16
-NO_RANK = 2**31 - 1
-
-_BLOCK = "doc_ids array<long>, counts array<int>, codes binary, words array<string>"
+CACHED_WORDS = 500_000
+BATCH_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,114 +33,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _let(value: Column, use) -> Column:
-    return F.transform(F.array(value), use)[0]
-
-
-class Codec:
-    """Encodes and decodes columns of single words, as arrays of ids."""
-
-    def __init__(self, spark, ranks: dict[bytes, int]):
-        tokens = {rank: token.decode("latin-1") for token, rank in ranks.items()}
-        names = [tokens.get(i, "") for i in range(max(tokens) + 1)]
-        # Spark searches a map entry by entry, so the ranks are dealt over small maps.
-        slots = spark.createDataFrame([(t, r) for r, t in tokens.items()], "t string, r int").select(
-            "t", "r", F.pmod(F.hash("t"), F.lit(BUCKETS)).alias("slot")).toLocalIterator()
-        maps: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-        for row in slots:
-            maps[row.slot][row.t] = row.r
-        self._ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-        self._names = F.from_json(F.lit(json.dumps(names)), "array<string>")
-
-    def rank(self, token: Column) -> Column:
-        found = self._ranks[F.pmod(F.hash(token), F.lit(BUCKETS))][token]
-        return F.coalesce(found, F.lit(NO_RANK))
-
-    def encode(self, word: Column) -> Column:
-        """The ids of one word."""
-        def merged(state: Column, _) -> Column:
-            parts, ranks = state.parts, state.ranks
-
-            def at(k: Column) -> Column:  # ranks[k] is the rank of parts[k] and parts[k + 1]
-                both = F.concat(parts[k], parts[k + 1])
-                return _let(both, lambda new: F.struct(
-                    F.concat(F.slice(parts, 1, k), F.array(new), F.slice(parts, k + 3, F.size(parts))).alias("parts"),
-                    F.concat(
-                        F.when(k > 0, F.concat(F.slice(ranks, 1, k - 1), F.array(
-                            self.rank(F.concat(parts[k - 1], new))))).otherwise(F.array().cast("array<int>")),
-                        F.when(k + 2 < F.size(parts), F.concat(
-                            F.array(self.rank(F.concat(new, parts[k + 2]))), F.slice(ranks, k + 3, F.size(ranks))))
-                        .otherwise(F.array().cast("array<int>"))).alias("ranks")))
-
-            return _let(F.array_min(ranks), lambda least: F.when(
-                F.coalesce(least, F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-                _let((F.array_position(ranks, least) - 1).cast("int"), at)))
-
-        def fold(parts: Column) -> Column:
-            ranks = F.transform(F.sequence(F.lit(0), F.size(parts) - 2),
-                                lambda i: self.rank(F.concat(parts[i], parts[i + 1])))
-            return F.aggregate(F.slice(parts, 2, F.size(parts)), F.struct(parts.alias("parts"), ranks.alias("ranks")),
-                               merged, lambda state: F.transform(state.parts, self.rank))
-
-        return _let(self.rank(word), lambda whole: F.when(whole != NO_RANK, F.array(whole)).otherwise(
-            _let(F.split(word, "(?!^)"), fold)))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes of an array of ids."""
-        return F.encode(F.array_join(F.transform(ids, lambda i: self._names[i]), ""), "ISO-8859-1")
-
-
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import regex
-
-    pattern = regex.compile(PATTERN)
-
-    def block(ids, counts, codes, known):
-        words = [w.encode().decode("latin-1") for w in known]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([ids], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int32())),
-             pa.array([b"".join(codes)], pa.binary()), pa.array([words], pa.list_(pa.string()))],
-            names=["doc_ids", "counts", "codes", "words"])
-
-    ids, counts, codes, known, size = [], [], [], {}, 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            words = pattern.findall(text.as_py() or "")
-            for word in set(words).difference(known):
-                known[word] = len(known)
-            ids.append(doc_id)
-            counts.append(len(words))
-            codes.append(np.fromiter(map(known.__getitem__, words), "<i4", len(words)).tobytes())
-            size += sum(map(len, words))
-            if size >= BLOCK_CHARS:
-                yield block(ids, counts, codes, known)
-                ids, counts, codes, known, size = [], [], [], {}, 0
-    if ids:
-        yield block(ids, counts, codes, known)
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            doc_ids, counts, codes, ids, decoded = (batch.column(i)[row] for i in range(5))
-            codes = np.frombuffer(codes.as_py(), "<i4")
-            ids = ids.values
-            sizes = np.diff(ids.offsets.to_numpy())
-            flat = ids.flatten().to_numpy()
-            starts = np.concatenate([[0], np.cumsum(sizes)])
-            decoded = decoded.values.to_pylist()
-            ends = np.cumsum(counts.values.to_numpy())
-            encoded = []
-            for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True):
-                own = codes[start:end]
-                many = sizes[own]
-                # Position of each id: its word's start, and its place in the word.
-                first = np.repeat(starts[own] - np.concatenate([[0], np.cumsum(many)[:-1]])[:len(own)], many)
-                encoded.append((flat[first + np.arange(len(first))].astype("<i4"),
-                                b"".join([decoded[c] for c in own.tolist()])))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids.values, pa.array([e[0] for e in encoded], pa.list_(pa.int32())),
-                 pa.array([e[1] for e in encoded], pa.binary())], names=["doc_id", "ids", "decoded"])
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    end = list(range(1, size + 1))  # of the part that starts here; 0 once it is merged away
+    before = list(range(-1, size))
+    merges = [(ranks[pair], i) for i in range(size - 1) if (pair := word[i:i + 2]) in ranks]
+    heapify(merges)
+    while merges:
+        rank, i = heappop(merges)
+        middle = end[i]
+        # Merges that were overtaken by others are no longer there.
+        if not middle or middle == size or ranks.get(word[i:end[middle]]) != rank:
+            continue
+        last = end[i] = end[middle]
+        end[middle] = 0
+        before[last] = i
+        if last < size and (pair := word[i:end[last]]) in ranks:
+            heappush(merges, (ranks[pair], i))
+        if i and (pair := word[before[i]:last]) in ranks:
+            heappush(merges, (ranks[pair], before[i]))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at:end[at]]])
+        at = end[at]
+    return ids
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -158,8 +68,36 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     ``decoded`` has the bytes that the ids stand for.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    codec = Codec(docs.sparkSession, read_ranks(path))
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_split, _BLOCK)
-    return (blocks.withColumn("ids", F.transform("words", codec.encode)).drop("words")
-            .withColumn("decoded", F.transform("ids", codec.decode))
-            .mapInArrow(_documents, "doc_id long, ids array<int>, decoded binary"))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))  # 50,000 tokens
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
+
+        split, by_rank = regex.compile(PATTERN).findall, ranks.value
+        tokens = {rank: token for token, rank in by_rank.items()}
+        known: dict[str, list[int]] = {}
+
+        def block(doc_ids, ids):
+            decoded = [b"".join(map(tokens.__getitem__, own)) for own in ids]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())],
+                names=["doc_id", "ids", "decoded"])
+
+        for batch in batches:
+            doc_ids, ids, size = [], [], 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = split(text.as_py() or "")
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                for word in set(words).difference(known):
+                    known[word] = encode_word(word.encode(), by_rank)
+                doc_ids.append(doc_id)
+                ids.append([i for word in words for i in known[word]])
+                size += len(text.as_py() or "")
+                if size > BATCH_CHARS:
+                    yield block(doc_ids, ids)
+                    doc_ids, ids, size = [], [], 0
+            yield block(doc_ids, ids)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, ids array<int>, decoded binary")
