@@ -12,7 +12,6 @@ a length goes where the plan puts the n-th piece of that length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,9 +26,8 @@ from pyspark.sql import functions as F
 from logweir.session import work_dir
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
-_BLANKS = re.compile(r"[ \n\t\r]+")
 _STOPS = ".,;:!?"
 
 
@@ -107,7 +105,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 
 
 class WordCodes:
-    """The ids of words between blanks, as little-endian bytes.
+    """The ids of words between blanks and line ends, as little-endian bytes.
 
     No token spans white space, or a letter and the stop behind it.  So each
     distinct word is encoded once, without its stops, and then looked up.
@@ -141,7 +139,7 @@ class WordCodes:
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
-        words = _BLANKS.split(text)
+        words = text.replace("\n", " ").split(" ")
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         if new := set(words).difference(self._known):
