@@ -24,7 +24,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.session import work_dir
@@ -151,8 +151,10 @@ def _with_terms(text: str | None, terms) -> list[Span]:
     return found
 
 
-@F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string")
-def span_report(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
+_REPORT = "n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"
+
+
+def _span_report(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
     """Counts by kind, and spans as ``kind:start:end`` without and with terms."""
     rows = []
     for text, extra in zip(texts, terms, strict=True):
@@ -164,8 +166,7 @@ def span_report(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_spans", "spans"])
 
 
-@F.pandas_udf("string")
-def masked(texts: pd.Series, terms: pd.Series) -> pd.Series:
+def _masked(texts: pd.Series, terms: pd.Series) -> pd.Series:
     """Each text with labels such as ``[EMAIL]`` in place of its spans."""
     out = []
     for text, extra in zip(texts, terms, strict=True):
@@ -187,7 +188,7 @@ def with_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
 def report_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: counts, digest and spans of personal data."""
     rows = docs.select("doc_id", "text")
-    report: Column = span_report("text", "terms").alias("r")
+    report = F.pandas_udf(_span_report, _REPORT)("text", "terms").alias("r")
     return (with_terms(rows, disclosing_terms(rows), "terms").select("doc_id", report)
             .select("doc_id", "r.n_email", "r.n_ip", "r.n_card", "r.n_phone",
                     F.sha2("r.base_spans", 256).alias("base_sha256"), "r.spans"))
@@ -199,4 +200,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     while name in docs.columns:
         name += "_"
     return (with_terms(docs, disclosing_terms(docs), name)
-            .withColumn("text", masked("text", name)).select(*docs.columns))
+            .withColumn("text", F.pandas_udf(_masked, "string")("text", name)).select(*docs.columns))
