@@ -8,6 +8,8 @@ on epoch microseconds, so they do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_datetime(value) -> dt.datetime:
+    """``value`` as a time; text without a zone is UTC, whatever the local zone."""
+    if isinstance(value, dt.datetime):
+        return value
+    parsed = dt.datetime.fromisoformat(str(value))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+
 def millis_between(a, b) -> Column:
     """Milliseconds from ``a`` to ``b`` as boundaries crossed (may be negative)."""
     return F.unix_millis(_col(b)) - F.unix_millis(_col(a))

@@ -53,10 +53,10 @@ DEFAULT_SOURCE = "Unknown"
 DEFAULT_LEVEL = "INFO"
 DEFAULT_MESSAGE = ""
 
-# ISO-8601 with a full date: date, optional time (hh:mm, optional :ss and
-# fraction) and optional zone (Z or an offset).  No zone means UTC.
-ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2})(:\d{2})?(\.\d{1,9})?)?"
-               r"(Z|[+-]\d{2}:?\d{2})?\z")
+# ISO-8601 with a full date, in extended or basic form: date, optional time (hours
+# and minutes, optional seconds and fraction) and optional zone.  No zone means UTC.
+ISO_PATTERN = (r"^(\d{4}-\d{2}-\d{2}|\d{8})(?:T(\d{2}:\d{2}(?::\d{2})?|\d{4}(?:\d{2})?)(?:[.,](\d+))?)?"
+               r"(Z|[+-]\d{2}(?::?\d{2})?)?\z")
 US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"
 US_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
@@ -68,15 +68,17 @@ RECORD_FIELDS = ["event_key", "source", "level", "message", "partition_key", "ev
 
 
 def iso_normalized(text: Column) -> Column:
-    """An ISO-8601 text completed to date, time with seconds, and zone
-    (``Z`` when none is given), ready for a timestamp cast."""
-    def part(i):
-        return F.regexp_extract(text, ISO_PATTERN, i)
-    return F.concat(part(1), F.lit("T"),
-                    F.when(part(2) == "", F.lit("00:00")).otherwise(part(2)),
-                    F.when(part(3) == "", F.lit(":00")).otherwise(part(3)),
-                    part(4),
-                    F.when(part(5) == "", F.lit("Z")).otherwise(part(5)))
+    """An ISO-8601 text in extended form, with seconds, microseconds and a zone,
+    ready for a timestamp cast."""
+    def digits(i, width):
+        return F.rpad(F.regexp_replace(F.regexp_extract(text, ISO_PATTERN, i), "[-:]", ""), width, "0")
+    zone = F.regexp_extract(text, ISO_PATTERN, 4)
+    offset = F.rpad(F.regexp_replace(zone, "[-+:]", ""), 4, "0")
+    return F.concat(
+        F.regexp_replace(digits(1, 8), r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3T"),
+        F.regexp_replace(digits(2, 6), r"(\d{2})(\d{2})(\d{2})", "$1:$2:$3."), digits(3, 6),
+        F.when(zone.isin("", "Z"), "Z").otherwise(F.concat(
+            F.substring(zone, 1, 1), F.substring(offset, 1, 2), F.lit(":"), F.substring(offset, 3, 2))))
 
 
 def us_timestamp(text: Column) -> Column:

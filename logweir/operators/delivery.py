@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import as_datetime
 from logweir.functions import epoch_date, fold, is_blank, micros_floor, millis_between, \
     truncated_mean
 
@@ -139,8 +140,7 @@ def replay_from(env: DataFrame, since) -> DataFrame:
 
 
 def retention_cutoff(now, days: int = 1):
-    now = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
-    return now - dt.timedelta(days=days)
+    return as_datetime(now) - dt.timedelta(days=days)
 
 
 def apply_retention(env: DataFrame, now, days: int = 1) -> DataFrame:
@@ -152,9 +152,5 @@ def apply_retention(env: DataFrame, now, days: int = 1) -> DataFrame:
     cutoff = retention_cutoff(now, days)
     kept = env
     if "enqueued_date" in env.columns:
-        kept = kept.where(F.col("enqueued_date") >= F.lit(cutoff.date()))
+        kept = kept.where(F.col("enqueued_date") >= epoch_date(F.lit(cutoff)))
     return kept.where(F.col("enqueued_at") >= F.lit(cutoff))
-
-
-def with_enqueued_date(env: DataFrame) -> DataFrame:
-    return env.withColumn("enqueued_date", epoch_date("enqueued_at"))

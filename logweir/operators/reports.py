@@ -12,11 +12,10 @@ holds a large share of the rows does not land in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import as_datetime
 from logweir.functions import (
     fold, fold_in, micros_floor, millis_between, seconds_between, truncated_mean,
 )
@@ -248,18 +247,27 @@ def latency_by_source(logs: DataFrame, sources=None) -> DataFrame:
         F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99"))
 
 
-def approx_latency_percentiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per source group: exact count and approximate P50/P95/P99 of end-to-end ms.
+def approx_latency_percentiles(logs: DataFrame) -> DataFrame:
+    """Per source group: row count and P50/P95/P99 of end-to-end ms, each a value
+    that occurs, at the rank nearest to ``p * (n - 1)``.
 
-    ``percentile_approx`` keeps a bounded sketch per group, so its memory does
-    not grow with the data; the rank error is at most ``n / accuracy``.
+    Ranks come from a histogram of the distinct latencies, so a source with very
+    many rows is no larger than one with few.
     """
-    agg = _source_group(with_latencies(logs)).groupBy("_source_key").agg(
-        F.min("source").alias("source"),
-        F.count(F.lit(1)).alias("events"),
-        F.percentile_approx("e2e_ms", PERCENTILES, accuracy).alias("_p"))
-    return agg.select("source", "events", F.col("_p")[0].alias("p50_ms"),
-                      F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"))
+    hist = (_source_group(with_latencies(logs)).groupBy("_source_key", "e2e_ms")
+            .agg(F.min("source").alias("source"), F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_c", F.when(F.col("e2e_ms").isNotNull(), F.col("_rows")).otherwise(0)))
+    group = Window.partitionBy("_source_key")
+    up_to = group.orderBy("e2e_ms").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.select("*", F.sum("_c").over(up_to).alias("_cum"), F.sum("_c").over(group).alias("_n"))
+
+    def at(p: float) -> Column:
+        return F.min(F.when(F.col("_cum") > F.round(F.lit(p) * (F.col("_n") - 1)), F.col("e2e_ms")))
+
+    p50, p95, p99 = (at(p) for p in PERCENTILES)
+    return ranked.groupBy("_source_key").agg(
+        F.min("source").alias("source"), F.sum("_rows").alias("events"), p50.alias("p50_ms"),
+        p95.alias("p95_ms"), p99.alias("p99_ms")).drop("_source_key")
 
 
 def approx_distinct_partition_keys(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -282,17 +290,13 @@ def filter_logs(logs: DataFrame, sources=None, now=None, lookback=None,
         if now is None:
             raise ValueError("now is required with a lookback")
         # A literal bound, so the comparison reaches the Parquet scan.
-        bound = _as_datetime(now) - lookback
+        bound = as_datetime(now) - lookback
         rows = rows.where(F.col("event_time") > F.lit(bound))
     if require_inserted:
         rows = rows.where(F.col("created_at").isNotNull())
     return rows
 
 
-def _as_datetime(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
-
-
 def lookup_logs(logs: DataFrame, level: str | None = None,
                 partition_key: str | None = None) -> DataFrame:
     """Rows by level and/or partition key (case and trailing spaces ignored),

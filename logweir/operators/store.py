@@ -29,53 +29,31 @@ def _survivor_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in fields + ["batch_id"]])
 
 
-# Largest number of distinct incoming keys broadcast to probe the stored keys.
-BROADCAST_KEY_LIMIT = 1_000_000
+def _folded_keys(rows: DataFrame) -> DataFrame:
+    return rows.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
 
 
-def stored_keys_for(records: DataFrame, stored: DataFrame,
-                    broadcast_limit: int = 0) -> DataFrame:
-    """Folded stored keys that can matter for ``records``.
-
-    When the incoming records carry at most ``broadcast_limit`` distinct keys
-    (a bounded micro-batch), those keys are broadcast and the stored key
-    column is semi-joined against them while it is scanned: only the matches
-    leave the scan, and the stored table is never shuffled.  Beyond the limit
-    every stored key takes part in the grouping.  Counting the incoming keys
-    costs a pass over them, so the probe is for bounded input (the streaming
-    micro-batches); ``0`` (the default) skips it.
-    """
-    keys = stored.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
-    if broadcast_limit <= 0:
-        return keys
-    incoming = records.select(fold("event_key").alias("_k")).distinct()
-    if incoming.count() > broadcast_limit:
-        return keys
-    return keys.join(F.broadcast(incoming), "_k", "left_semi")
+def stored_under_keys_of(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows whose key some record has.  Records are read once more, so
+    this pays where they are few or persisted, as in a stream's micro-batch."""
+    incoming = _folded_keys(records).distinct()
+    return stored.join(incoming, fold("event_key") == F.col("_k"), "left_semi")
 
 
-def key_outcomes(records: DataFrame, stored: DataFrame,
-                 broadcast_limit: int = 0) -> DataFrame:
+def key_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per folded key seen in ``records``: whether it is already
     stored, the first delivery batch carrying it, and its earliest delivery."""
     recs = records.select(fold("event_key").alias("_k"), _survivor_struct().alias("_r"),
                           F.col("batch_id").alias("_batch"), F.lit(False).alias("_stored"))
-    keys = (stored_keys_for(records, stored, broadcast_limit)
-            .select("_k", F.lit(None).cast(recs.schema["_r"].dataType).alias("_r"),
-                    F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored")))
+    keys = _folded_keys(stored).select(
+        "_k", F.lit(None).cast(recs.schema["_r"].dataType).alias("_r"),
+        F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
     return (recs.unionByName(keys).groupBy("_k")
             .agg(F.max("_stored").alias("stored"), F.min("_r").alias("first"),
                  F.min("_batch").alias("first_batch"))
             .where(F.col("first").isNotNull()))
 
 
-def dedup_batch(records: DataFrame) -> DataFrame:
-    """One record per folded key: the earliest delivery."""
-    return (records.groupBy(fold("event_key").alias("_k"))
-            .agg(F.min(_survivor_struct()).alias("_r"))
-            .select("_r.*").drop("batch_id"))
-
-
 def insert_if_absent(records: DataFrame, stored: DataFrame,
                      outcomes: DataFrame | None = None) -> DataFrame:
     """Records whose key is new: deduplicated to the earliest delivery, and
@@ -118,7 +96,7 @@ def batch_metrics(classified: DataFrame, stored: DataFrame,
         good = classified.where(F.col("poison_reason").isNull())
         recs = good.select(fold("event_key").alias("_k"), F.col("batch_id").alias("_batch"),
                            F.lit(False).alias("_stored"))
-        keys = stored_keys_for(good, stored).select(
+        keys = _folded_keys(stored).select(
             "_k", F.lit(None).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
         outcomes = (recs.unionByName(keys).groupBy("_k")
                     .agg(F.max("_stored").alias("stored"),
@@ -184,7 +162,7 @@ def constraint_violations(logs: DataFrame) -> DataFrame:
         ("level_too_long", utf16_units("level") > schemas.LEVEL_MAX),
         ("partition_key_too_long", utf16_units("partition_key") > schemas.PARTITION_KEY_MAX),
     ] + [(f"{c}_null", F.col(c).isNull())
-         for c in ("source", "level", "message", "event_time", "created_at")]
+         for c in ("event_key", "source", "level", "message", "event_time", "created_at")]
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
     return (logs.select("row_id", F.explode(F.filter(flags, lambda x: x.isNotNull()))
                         .alias("violation")))

@@ -140,18 +140,9 @@ SELECT *, CAST(enqueued_at AT TIME ZONE 'UTC' AS DATE) AS enqueued_date FROM env
 
 
 def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep one day of the log before its latest enqueue time.
-
-    The log is archived by enqueue date, and the retained log is written as a
-    new folder holding only the unexpired date partitions; the old folder is
-    left for its owner to drop.
-    """
-    now = latest_enqueue_time(spark, base_dir)
-    archive = work_dir(spark, "retention", fresh=True)
-    files.write_archive(table(spark, base_dir, "envelopes"), f"{archive}/log")
-    kept = V.apply_retention(files.read_archive(spark, f"{archive}/log"), now, days=1)
-    files.write_archive(kept.drop("enqueued_date"), f"{archive}/kept")
-    return files.read_archive(spark, f"{archive}/kept").drop("enqueued_date")
+    """Keep one day of the log before its latest enqueue time."""
+    return V.apply_retention(table(spark, base_dir, "envelopes"),
+                             latest_enqueue_time(spark, base_dir), days=1)
 
 
 APPLY_RETENTION_SQL = """

@@ -58,7 +58,7 @@ def start_admission_stream(spark: SparkSession, requests_path: str, log_root: st
                            available_now: bool = True,
                            processing_time: str = "5 seconds") -> StreamingQuery:
     stream = read_request_stream(spark, requests_path, max_files_per_trigger)
-    key = sinks.stream_key(checkpoint)
+    key = sinks.stream_key(spark, checkpoint)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         admit_micro_batch(batch, epoch_id, key, log_root, rejects_root, accepted_schema,

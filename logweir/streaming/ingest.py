@@ -12,10 +12,10 @@ row appended so far:
 * a replay without a checkpoint reads everything again under a new query id
   and appends nothing, because every key is already stored;
 * quarantine rows and counts are written per epoch under a run key that
-  sorts by stream start and epoch; readers keep the latest run per delivery
-  batch, so replayed batches replace their rows.
+  sorts by stream start and epoch; readers add up a delivery batch's parts
+  within its latest stream, so a replay replaces the rows of earlier streams.
 
-Late events are stored: there is no event-time horizon on the key check.
+Late events are stored: the key check covers every stored row.
 """
 
 from __future__ import annotations
@@ -59,42 +59,33 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: DataFrame,
-                       targets: I.IngestTargets, now=None, started_ms: int = 0,
-                       high_water: dict | None = None, horizon=None) -> int:
+                       targets: I.IngestTargets, now=None,
+                       high_water: dict | None = None) -> int:
     """Ingest one micro-batch idempotently; returns the rows appended.
 
     ``high_water`` holds the highest row id stored so far (``{"id": n}``),
     computed once when the stream starts and raised after each epoch, so no
     micro-batch scans the id column.  A restart recomputes it, so a replayed
     epoch numbers its rows above its earlier attempt, whose folder it then
-    replaces: ids stay distinct.  ``horizon`` (opt-in) limits the key check
-    to rows stored recently; see ``operators.ingest.horizon_start``.
+    replaces: ids stay distinct.
     """
     spark = batch.sparkSession
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
     # The source is scanned once: every later read uses the persisted rows.
     classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
     if classified.isEmpty():
         classified.unpersist()
         return 0
-    since = I.horizon_start(classified, horizon)
     appended = sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS,
                                  exclude=(query_id, epoch_id))
-    base_rows = base.select(*schemas.STORED_COLUMNS)
-    everything = base_rows.unionByName(appended)
-    if since is not None:
-        base_rows = base_rows.where(F.col("created_at") >= F.lit(since))
-        appended = appended.where(F.col("created_at") >= F.lit(since))
-    stored = base_rows.unionByName(appended)
+    stored = base.select(*schemas.STORED_COLUMNS).unionByName(appended)
     try:
-        key = I.run_key(started_ms, query_id, epoch_id)
+        key = I.run_key(query_id, epoch_id)
         I.write_run(D.poison_of(classified), targets.quarantine, key)
-        # A micro-batch is bounded: probe the stored keys with its own keys.
-        outcomes = S.key_outcomes(D.records_of(classified), stored,
-                                  broadcast_limit=S.BROADCAST_KEY_LIMIT).persist(
+        records = D.records_of(classified)
+        outcomes = S.key_outcomes(records, S.stored_under_keys_of(records, stored)).persist(
             StorageLevel.MEMORY_AND_DISK)
-        # Ids must clear every stored row, not only those inside the horizon.
-        start_id = S.max_row_id(everything) if high_water is None else high_water["id"]
+        start_id = S.max_row_id(stored) if high_water is None else high_water["id"]
         rows = I.new_rows(classified, stored, now, outcomes, start_id)
         metrics = S.batch_metrics(classified, stored, outcomes)
         I.write_run(metrics.coalesce(1), targets.metrics, key)
@@ -112,21 +103,18 @@ def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
                         targets: I.IngestTargets, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         processing_time: str | None = None, since=None,
-                        after_write: Callable[[int], None] | None = None,
-                        horizon=None) -> StreamingQuery:
+                        after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the ingest stream.  ``after_write`` (if given) is called with the
     epoch id after the epoch's writes and before Spark commits it; recovery
     drills use it to stop the stream at that point."""
     stream = read_log_stream(spark, log_path, max_files_per_trigger, since)
-    key = sinks.stream_key(checkpoint)
-    started_ms = sinks.stream_started_ms(spark, checkpoint)
+    key = sinks.stream_key(spark, checkpoint)
     high_water = {"id": S.max_row_id(
         base.select(*schemas.STORED_COLUMNS).unionByName(
             sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS)))}
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        ingest_micro_batch(batch, epoch_id, key, base, targets, started_ms=started_ms,
-                           high_water=high_water, horizon=horizon)
+        ingest_micro_batch(batch, epoch_id, key, base, targets, high_water=high_water)
         if after_write is not None:
             after_write(epoch_id)
 

@@ -51,7 +51,7 @@ def live_poison_rate(envelopes: DataFrame, now=None, watermark: str = "1 minute"
 def start_window_sink(view: DataFrame, root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Run a windowed view in update mode, each epoch to its own folder."""
-    key = sinks.stream_key(checkpoint)
+    key = sinks.stream_key(view.sparkSession, checkpoint)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         sinks.write_epoch(batch, root, key, epoch_id)

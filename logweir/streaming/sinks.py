@@ -7,42 +7,35 @@ the replay replace the first attempt instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def stream_key(checkpoint: str) -> str:
-    """Stable name of a stream: the same for every restart from one checkpoint,
-    different once the checkpoint is lost (then the stream starts over)."""
-    return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:16]
+from logweir.operators.ingest import new_run_name, path_exists
 
 
-def stream_started_ms(spark: SparkSession, checkpoint: str) -> int:
-    """When the stream behind ``checkpoint`` first started (epoch ms).
+def stream_key(spark: SparkSession, checkpoint: str) -> str:
+    """Name of the stream behind ``checkpoint``; later streams sort after earlier ones.
 
-    Kept in a marker file beside the checkpoint so that restarts reuse it and
-    run keys of a later stream (after a lost checkpoint) sort after it.
+    The name is made on the first start and kept inside the checkpoint.  So every
+    restart reuses it, and a checkpoint that was lost and made anew at the same
+    path gets another name, whose output never replaces the earlier stream's.
     """
-    import time
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "-started")
-    fs = marker.getFileSystem(conf)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/stream-name")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(marker):
         stream = fs.open(marker)
         try:
-            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip())
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
         finally:
             stream.close()
-    now = int(time.time() * 1000)
+    name = new_run_name()
     out = fs.create(marker, False)
     try:
-        out.write(bytearray(str(now).encode("utf-8")))
+        out.write(bytearray(name.encode("utf-8")))
     finally:
         out.close()
-    return now
+    return name
 
 
 def epoch_path(root: str, query_id: str, epoch_id: int) -> str:
@@ -55,7 +48,6 @@ def write_epoch(df: DataFrame, root: str, query_id: str, epoch_id: int) -> None:
 
 def read_epochs(spark: SparkSession, root: str, schema, exclude: str | None = None) -> DataFrame:
     """Everything written under ``root`` except the epoch folder ``exclude``."""
-    from logweir.operators.ingest import path_exists
     from pyspark.sql import types as T
     full = T.StructType(list(schema.fields) + [T.StructField("query", T.StringType()),
                                                T.StructField("epoch", T.LongType())])
@@ -69,11 +61,11 @@ def read_epochs(spark: SparkSession, root: str, schema, exclude: str | None = No
 
 
 def latest_per_key(spark: SparkSession, root: str, schema, key: str) -> DataFrame:
-    """For update-mode outputs: the row of the latest epoch for each key."""
+    """For update-mode outputs: each key's row of the latest stream's latest epoch."""
     from pyspark.sql import types as T
     full = T.StructType(list(schema.fields) + [T.StructField("query", T.StringType()),
                                                T.StructField("epoch", T.LongType())])
     df = spark.read.schema(full).option("basePath", root).parquet(root)
     cols = [f.name for f in schema.fields]
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), "epoch").alias("_r"))
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("query", "epoch")).alias("_r"))
             .select("_r.*"))

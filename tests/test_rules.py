@@ -138,3 +138,25 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     other = R.latency_by_source(logs.repartition(parts)).collect()
     key = lambda r: r.source
     assert sorted(base, key=key) == sorted(other, key=key)
+
+
+def test_iso_forms_of_event_times(spark):
+    from pyspark.sql import functions as F
+    from logweir.operators.decode import ISO_PATTERN, iso_normalized
+    forms = {
+        "2026-02-03": "2026-02-03 00:00:00", "2026-02-03T04:05Z": "2026-02-03 04:05:00",
+        "2026-02-03T04:05:06+02": "2026-02-03 02:05:06", "2026-02-03T04:05:06-0130": "2026-02-03 05:35:06",
+        "20260203T040506Z": "2026-02-03 04:05:06", "2026-02-03T04:05:06,25": "2026-02-03 04:05:06.25",
+        "2026-02-03T04:05:06.123456789012+00:00": "2026-02-03 04:05:06.123456", "2026-02-30": None,
+        "2026-02-03 04:05": None, "12": None,
+    }
+    text = F.col("text")
+    rows = spark.createDataFrame([(f,) for f in forms], "text string").select("text", F.when(
+        text.rlike(ISO_PATTERN), iso_normalized(text)).try_cast("timestamp").cast("string").alias("time")).collect()
+    assert {r.text: r.time for r in rows} == forms
+
+
+def test_text_times_are_utc_in_any_local_zone():
+    import datetime as dt
+    from logweir.functions.clock import as_datetime
+    assert as_datetime("2026-02-03 04:05:06") == dt.datetime(2026, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc)

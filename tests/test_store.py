@@ -132,34 +132,22 @@ def test_constraint_violations_flags_made_up_rows(spark):
     now = dt.datetime(2026, 2, 2)
     rows = [(1, "a", "s", "INFO", "m", None, now, None, now, None),
             (2, "b", "x" * 101, None, "m", "\U0001F680" * 50, now, None, now, None),
-            (3, "c", "s", "INFO", "m", "\U0001F680" * 51, now, None, now, None)]
+            (3, "c", "s", "INFO", "m", "\U0001F680" * 51, now, None, now, None),
+            (4, None, "s", "INFO", "m", None, now, None, now, None)]
     df = spark.createDataFrame(rows, schemas.EVENT_LOGS)
     got = sorted((r.row_id, r.violation) for r in S.constraint_violations(df).collect())
-    assert got == [(2, "level_null"), (2, "source_too_long"), (3, "partition_key_too_long")]
+    assert got == [(2, "level_null"), (2, "source_too_long"), (3, "partition_key_too_long"), (4, "event_key_null")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_key_probe_paths_agree(spark, folder):
     env, logs = _tables(spark, folder)
     recs = D.records_of(D.classify_envelopes(env, NOW))
-    probed = S.key_outcomes(recs, logs, broadcast_limit=10_000_000)
-    full = S.key_outcomes(recs, logs, broadcast_limit=0)
+    probed = S.key_outcomes(recs, S.stored_under_keys_of(recs, logs))
+    full = S.key_outcomes(recs, logs)
     assert probed.count() == full.count()
     assert probed.exceptAll(full).count() == 0
 
 
-def test_horizon_bounds_the_key_check(spark, tmp_path):
-    env, logs = _tables(spark, "sf0.01")
-    exact = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "a")))
-    wide = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "b")),
-                    horizon=dt.timedelta(days=3650))
-    assert _keys(exact) == _keys(wide)
-    # A horizon shorter than the gap to the earlier copies lets some stored keys
-    # through again: the reason the exact check is the default.
-    narrow = I.ingest(env, logs, NOW, I.IngestTargets.under(str(tmp_path / "c")),
-                      horizon=dt.timedelta(seconds=0))
-    assert set(_keys(exact)) <= set(_keys(narrow))
-
-
 def _keys(df):
     return sorted(r[0] for r in df.select(F.lower(F.rtrim("event_key"))).collect())
