@@ -335,16 +335,27 @@ def level_breakdown(logs: DataFrame) -> DataFrame:
 
 
 def source_share(logs: DataFrame) -> DataFrame:
-    """Each source group's percentage of all stored rows.
-
-    The share divides the grouped counts by their total: a window over the
-    grouped result, which holds one row per source group, not per event.
-    """
+    """Each source group's percentage of all stored rows."""
     grouped = _source_group(logs).groupBy("_source_key").agg(
         F.min("source").alias("source"), F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return grouped.select("source", "rows", (F.lit(100.0) * F.col("rows") / total)
-                          .alias("share_pct"))
+    total = logs.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
+    return (grouped.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .select("source", "rows", (F.lit(100.0) * F.col("rows") / F.col("_all")).alias("share_pct")))
+
+
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """First lines of messages with numbers and ids replaced by ``#``: how often
+    each pattern was logged, how often as an error, by whom, when, and an example."""
+    line = F.regexp_extract(F.coalesce("message", F.lit("")), r"^[^\n\r]*", 0)
+    pattern = F.regexp_replace(line, "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    by_source = logs.groupBy(pattern.alias("pattern"), fold("source").alias("_s")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(fold("level") == "error").alias("errors"),
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.min(F.struct("row_id", "message")).alias("least"))
+    return by_source.groupBy("pattern").agg(
+        F.sum("n").alias("rows"), F.sum("errors").alias("error_rows"), F.count("_s").alias("sources"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.min("least")["message"].alias("example"))
 
 
 def lag_per_minute(logs: DataFrame, sources=None, clock: str = "created_at") -> DataFrame:

@@ -57,6 +57,11 @@ def request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.request_outcomes(table(spark, base_dir, "requests"))
 
 
+def dropped_valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events lost behind an invalid one of their request, to be sent again."""
+    return A.dropped_valid_events(table(spark, base_dir, "requests"))
+
+
 def _batched(spark: SparkSession, base_dir: str) -> DataFrame:
     events = A.accepted_events(table(spark, base_dir, "requests"), with_producer=True)
     return B.assign_batches(events, max_events=B.MAX_EVENTS, max_wait_ms=B.MAX_WAIT_MS)

@@ -128,7 +128,7 @@ WHERE enqueued_at >= (SELECT started_at FROM runs ORDER BY started_at DESC, run_
 
 
 def archive_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive the log by partition, enqueue date and batch; read it back."""
+    """Archive the log by partition and enqueue date; read it back."""
     path = work_dir(spark, "archive", fresh=True)
     files.write_archive(table(spark, base_dir, "envelopes"), path)
     return files.read_archive(spark, path)

@@ -334,6 +334,20 @@ FROM event_logs GROUP BY lower(rtrim(source))
 """
 
 
+def message_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored messages grouped by their first line without its numbers and ids."""
+    return R.message_patterns(table(spark, base_dir, "event_logs"))
+
+
+MESSAGE_PATTERNS_SQL = """
+SELECT regexp_replace(regexp_extract(message, '^[^\\n\\r]*'), '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g') AS pattern,
+       count(*) AS rows, count(*) FILTER (lower(rtrim(level)) = 'error') AS error_rows,
+       count(DISTINCT lower(rtrim(source))) AS sources, min(event_time) AS first_seen,
+       max(event_time) AS last_seen, arg_min(message, row_id) AS example
+FROM event_logs GROUP BY 1
+"""
+
+
 def lag_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per minute of insert time: rows, rate, and log-to-store lag."""
     return R.lag_per_minute(table(spark, base_dir, "event_logs"), clock="created_at")

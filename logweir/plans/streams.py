@@ -6,6 +6,8 @@ session's checkpoint root."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from logweir.operators import ingest as I
 from logweir.plans.admission import ACCEPTED_SCHEMA, REJECT_SCHEMA
 from logweir.plans.common import table
@@ -14,6 +16,7 @@ from logweir.sources import files
 from logweir.streaming import admission as SA
 from logweir.streaming import ingest as SI
 from logweir.streaming import monitor as M
+from logweir.streaming import sinks
 
 FILES_PER_TRIGGER = 8
 
@@ -26,7 +29,6 @@ def admission_stream(spark: SparkSession, base_dir: str) -> DataFrame:
                                   f"{root}/checkpoint", ACCEPTED_SCHEMA, REJECT_SCHEMA,
                                   max_files_per_trigger=2)
     q.awaitTermination()
-    from logweir.streaming import sinks
     return sinks.read_epochs(spark, f"{root}/log", ACCEPTED_SCHEMA)
 
 
@@ -95,27 +97,26 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     monitor = M.start_window_sink(M.live_throughput(SI.read_log_stream(spark, log)),
                                   f"{root}/monitor/out", f"{root}/monitor/checkpoint")
 
+    archive_name = sinks.stream_key(spark, f"{root}/archive/checkpoint")
+
     def archive_batch(batch, epoch_id):
-        files.write_archive(batch, f"{root}/archive/out")
+        files.write_archive(batch, f"{root}/archive/out", I.run_key(archive_name, epoch_id))
 
     archive = (SI.read_log_stream(spark, log, FILES_PER_TRIGGER).writeStream
                .foreachBatch(archive_batch)
                .option("checkpointLocation", f"{root}/archive/checkpoint")
                .trigger(availableNow=True).start())
-    queries = {"store": store, "monitoring": monitor, "archive": archive}
-    for q in queries.values():
-        q.awaitTermination()
-    rows = []
-    for name, q in queries.items():
-        progress = q.recentProgress
-        rows.append((name, sum(int(p["numInputRows"]) for p in progress),
-                     sum(1 for p in progress if int(p["numInputRows"]) > 0)))
-    stats = spark.createDataFrame(rows, "consumer string, rows_read long, batches long")
-    written = spark.createDataFrame([
-        ("store", SI.read_appended(spark, targets).count()),
-        ("monitoring", M.read_windows(spark, f"{root}/monitor/out", M.THROUGHPUT_SCHEMA,
-                                      "window_start").count()),
-        ("archive", files.read_archive(spark, f"{root}/archive/out").count())],
-        "consumer string, rows_written long")
-    return stats.join(written, "consumer").select("consumer", "rows_read", "batches",
-                                                   "rows_written")
+    for query in (store, monitor, archive):
+        query.awaitTermination()
+    # Counts come from what each consumer recorded for every micro-batch.
+    runs = I.read_runs(spark, targets.metrics, I.METRICS_SCHEMA)
+    windows = M.read_windows(spark, f"{root}/monitor/out", M.THROUGHPUT_SCHEMA, "window_start")
+    epochs = spark.read.parquet(f"{root}/monitor/out").select("query", "epoch").distinct()
+    archived = files.archived_runs(spark, f"{root}/archive/out")
+    return spark.createDataFrame([
+        ("store", runs.agg(F.sum("received")).first()[0], runs.select("run").distinct().count(),
+         SI.read_appended(spark, targets).count()),
+        ("monitoring", windows.agg(F.sum("events")).first()[0], epochs.count(), windows.count()),
+        ("archive", archived.count(), archived.select("run").distinct().count(),
+         files.read_archive(spark, f"{root}/archive/out").count()),
+    ], "consumer string, rows_read long, batches long, rows_written long")

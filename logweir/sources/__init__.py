@@ -1,5 +1,5 @@
 """Readers and writers: explicit-schema tables, versioned folders, relational sink."""
 
-from logweir.sources.tables import read_table, scan_event_logs
+from logweir.sources.tables import read_table
 
-__all__ = ["read_table", "scan_event_logs"]
+__all__ = ["read_table"]

@@ -1,45 +1,51 @@
 """Folder layouts: the partitioned envelope archive and versioned tables.
 
-Writes that a replay may repeat are keyed so that repeating them replaces
-their earlier output instead of adding to it: the archive and the quarantine
-overwrite only the partitions of the batches being written (dynamic partition
-overwrite), and rewritten tables go to a new version folder.
+The archive has a folder for each run, partitioned by log partition and enqueue
+date.  A repeated run rewrites its own folder.  Readers keep, for each delivery
+batch, the rows of the latest run or stream that archived it, so archiving a
+batch again replaces all of its rows, also where the new rows lie in other
+partitions.  Rewritten tables go to a new version folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir import schemas
 from logweir.functions import epoch_date
+from logweir.operators.ingest import run_key
 
-ARCHIVE_PARTITIONS = ["partition_id", "enqueued_date", "batch_id"]
+ARCHIVE_PARTITIONS = ["partition_id", "enqueued_date"]
 ARCHIVE_SCHEMA = T.StructType(
     [f for f in schemas.ENVELOPES.fields if f.name not in ARCHIVE_PARTITIONS]
-    + [T.StructField("partition_id", T.IntegerType()),
-       T.StructField("enqueued_date", T.DateType()),
-       T.StructField("batch_id", T.LongType())])
+    + [T.StructField("run", T.StringType()),
+       T.StructField("partition_id", T.IntegerType()),
+       T.StructField("enqueued_date", T.DateType())])
 ARCHIVE_COLUMNS = schemas.ENVELOPE_COLUMNS + ["enqueued_date"]
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
-    present in ``df`` (a repeated write of the same batches does not add rows)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def write_archive(env: DataFrame, path: str, run: str | None = None) -> None:
+    """Keep raw envelopes by log partition and UTC enqueue date.  ``run`` names the
+    run (see ``operators.ingest.run_key``); by default it is a new one."""
+    rows = env.withColumn("enqueued_date", epoch_date("enqueued_at"))
+    (rows.write.mode("overwrite").partitionBy(*ARCHIVE_PARTITIONS)
+     .parquet(f"{path.rstrip('/')}/run={run or run_key()}"))
 
 
-def write_archive(env: DataFrame, path: str) -> None:
-    """Keep raw envelopes partitioned by log partition, UTC enqueue date and
-    delivery batch; re-archiving a batch replaces it."""
-    rows = env.withColumn("enqueued_date", epoch_date("enqueued_at"))
-    replace_partitions(rows.repartition(*ARCHIVE_PARTITIONS), path, ARCHIVE_PARTITIONS)
+def archived_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Every archived row, with the ``name`` that the epochs of one stream share."""
+    return (spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(path)
+            .withColumn("name", F.regexp_replace("run", "-[0-9]+$", "")))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive with every envelope column plus ``enqueued_date``."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_COLUMNS)
+    rows = archived_runs(spark, path)
+    latest = rows.groupBy(F.col("batch_id").alias("_batch")).agg(F.max("name").alias("_name"))
+    return rows.join(latest, F.col("batch_id").eqNullSafe(F.col("_batch"))
+                     & (F.col("name") == F.col("_name"))).select(*ARCHIVE_COLUMNS)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,8 +74,3 @@ def write_new_version(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v={versions[-1] + 1 if versions else 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = list_versions(spark, root)
-    return f"{root.rstrip('/')}/v={versions[-1]}" if versions else None

@@ -19,18 +19,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the pipeline's tables from ``base_dir`` with its schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def scan_event_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table (a Parquet file or a folder of appended parts)."""
-    return spark.read.schema(schemas.EVENT_LOGS).parquet(path)
-
-
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed HTTP requests (one row per request, raw JSON body)."""
-    return spark.read.schema(schemas.REQUESTS).parquet(path)
-
-
-def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered log messages (envelopes) with their log position."""
-    return spark.read.schema(schemas.ENVELOPES).parquet(path)

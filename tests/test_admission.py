@@ -172,3 +172,17 @@ def test_batch_numbers_match_brute_force(spark):
             ids.setdefault((producer, tick, k // 3), set()).add(g.correlation_id)
     assert all(len(v) == 1 for v in ids.values())
     assert len({next(iter(v)) for v in ids.values()}) == len(ids)
+
+
+def test_dropped_and_queued_events_are_all_accepted_ones(spark):
+    requests = spark.read.parquet(f"{sf_dir('sf0.01')}/requests.parquet")
+    dropped = A.dropped_valid_events(requests).count()
+    queued = A.request_outcomes(requests).agg(F.sum("accepted")).first()[0]
+    assert dropped > 0 and dropped + queued == A.accepted_events(requests).count()
+
+
+def test_publish_outcomes_count_only_what_was_sent(spark):
+    # Made-up sends: two of batch a with one oversize event, one of batch b.
+    packed = spark.createDataFrame([("a", 1, False), ("a", 1, False), ("a", 2, True), ("b", 1, False)],
+                                   "correlation_id string, send_no int, oversize boolean")
+    assert sorted(map(tuple, B.publish_outcomes(packed).collect())) == [("a", 3, 2, 1, 2), ("b", 1, 1, 0, 1)]

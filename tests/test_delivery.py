@@ -35,6 +35,20 @@ def test_archive_twice_does_not_double(spark, tmp_path):
     assert files.read_archive(spark, path).count() == env.count()
 
 
+def test_a_corrected_batch_leaves_no_old_rows(spark, tmp_path):
+    from logweir.sources import files
+    env = spark.read.schema(ENVELOPES).parquet(f"{sf_dir('sf0.001')}/envelopes.parquet")
+    path, batch = str(tmp_path / "archive"), env.agg(F.min("batch_id")).first()[0]
+    files.write_archive(env, path)
+    # Made-up correction: fewer rows, all enqueued on another day.
+    fixed = (env.where(F.col("batch_id") == batch).limit(2)
+             .withColumn("enqueued_at", F.col("enqueued_at") + F.expr("INTERVAL 3 DAYS")))
+    files.write_archive(fixed, path)
+    rows = files.read_archive(spark, path)
+    assert rows.where(F.col("batch_id") == batch).count() == fixed.count()
+    assert rows.where(F.col("batch_id") != batch).count() == env.where(F.col("batch_id") != batch).count()
+
+
 def _brute_classified(spark, folder):
     env = spark.read.schema(ENVELOPES).parquet(f"{sf_dir(folder)}/envelopes.parquet")
     return env, D.classify_envelopes(env, dt.datetime(2026, 3, 1))
