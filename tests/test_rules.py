@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sf_dir
 from logweir import schemas
 from logweir.operators import delivery as V
 from logweir.operators import reports as R
@@ -160,3 +161,29 @@ def test_text_times_are_utc_in_any_local_zone():
     import datetime as dt
     from logweir.functions.clock import as_datetime
     assert as_datetime("2026-02-03 04:05:06") == dt.datetime(2026, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+
+
+def test_results_do_not_depend_on_the_local_zone(spark, monkeypatch, tmp_path):
+    import datetime as dt
+    import time
+    from logweir import schemas
+    from logweir.operators import ingest as I
+    from logweir.plans import delivery, reports
+    from logweir.streaming import ingest as SI
+    base = sf_dir("sf0.001")
+    env = spark.read.schema(schemas.ENVELOPES).parquet(f"{base}/envelopes.parquet")
+    logs = spark.read.schema(schemas.EVENT_LOGS).parquet(f"{base}/event_logs.parquet")
+    counts = {}
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            targets = I.IngestTargets.under(str(tmp_path / zone))
+            SI.ingest_micro_batch(env, 0, "000000000000001-stream", logs, targets)
+            stored = SI.read_appended(spark, targets).selectExpr("max(unix_seconds(created_at))").first()[0]
+            assert abs(stored - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
+            counts[zone] = (delivery.apply_retention(spark, base).count(), reports.filter_logs(spark, base).count())
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert counts["UTC"] == counts["Asia/Tokyo"]
