@@ -7,12 +7,15 @@ table.  Batch limits are the producer's: 500 events, 100 ms ticks, 1 MB sends.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logweir.operators import admission as A
 from logweir.operators import batching as B
+from logweir.operators import publish as U
 from logweir.plans.common import table
 from logweir.session import work_dir
 
@@ -62,6 +65,14 @@ def dropped_valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.dropped_valid_events(table(spark, base_dir, "requests"))
 
 
+def publish_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append every admitted event to the log as an envelope; return the log."""
+    root = work_dir(spark, "publish", fresh=True)
+    U.publish_events(table(spark, base_dir, "requests"), f"{root}/log", f"{root}/refused",
+                     dt.datetime.now(dt.timezone.utc))
+    return U.read_published(spark, f"{root}/log")
+
+
 def _batched(spark: SparkSession, base_dir: str) -> DataFrame:
     events = A.accepted_events(table(spark, base_dir, "requests"), with_producer=True)
     return B.assign_batches(events, max_events=B.MAX_EVENTS, max_wait_ms=B.MAX_WAIT_MS)

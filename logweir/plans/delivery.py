@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.operators import consumers as C
 from logweir.operators import decode as D
 from logweir.operators import delivery as V
 from logweir.plans.common import latest_enqueue_time, scalar, table
@@ -110,6 +111,30 @@ FROM pp
 """
 
 
+def consumer_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute: active consumer instances against event rate and log lag."""
+    return C.consumer_scaling(table(spark, base_dir, "envelopes"), table(spark, base_dir, "deliveries"))
+
+
+CONSUMER_SCALING_SQL = """
+WITH a AS (SELECT batch_id, finished_at, consumer_id FROM deliveries WHERE finished_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY finished_at, attempt_id) = 1),
+     e AS (SELECT a.*, epoch_us(finished_at) // 1000 - epoch_us(enqueued_at) // 1000 AS lag FROM envelopes JOIN a USING (batch_id))
+SELECT date_trunc('minute', finished_at) AS minute, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT consumer_id) AS active_consumers, count(*) AS events,
+       count(*) / count(DISTINCT consumer_id)::DOUBLE AS events_per_consumer,
+       CAST(sum(lag) // count(*) AS BIGINT) AS avg_lag_ms, max(lag) AS max_lag_ms
+FROM e GROUP BY 1
+"""
+
+
+def ingest_throughput_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery batch: its counts, attempts, duration and rates, by consumer."""
+    from logweir.operators import store as S
+    metrics = S.batch_metrics(_classified(spark, base_dir), table(spark, base_dir, "event_logs"))
+    return C.ingest_throughput_report(metrics, table(spark, base_dir, "deliveries"))
+
+
 def _latest_run_start(spark: SparkSession, base_dir: str):
     runs = table(spark, base_dir, "runs")
     return scalar(runs.orderBy(F.col("started_at").desc(), F.col("run_id"))

@@ -5,14 +5,18 @@ session's checkpoint root."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators import ingest as I
+from logweir.operators import publish as U
 from logweir.plans.admission import ACCEPTED_SCHEMA, REJECT_SCHEMA
 from logweir.plans.common import table
 from logweir.session import work_dir
 from logweir.sources import files
+from logweir.sources.tables import table_path
 from logweir.streaming import admission as SA
 from logweir.streaming import ingest as SI
 from logweir.streaming import monitor as M
@@ -58,6 +62,26 @@ def ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
                             max_files_per_trigger=FILES_PER_TRIGGER)
 
 
+def requests_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests read as a stream and published to the log, which a second stream
+    consumes; returns the stored rows, one for each accepted event."""
+    root = work_dir(spark, "requests-to-store", fresh=True)
+
+    def publish(batch, epoch_id):
+        U.publish_events(batch.persist(), f"{root}/log", f"{root}/refused", dt.datetime.now(dt.timezone.utc))
+        batch.unpersist()
+
+    # A pattern, because the table may be one file, and streams read folders.
+    requests = SA.read_request_stream(spark, table_path(base_dir, "requests*"))
+    (requests.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/producer")
+     .trigger(availableNow=True).start().awaitTermination())
+    log = U.as_envelopes(spark.readStream.schema(U.PUBLISHED).parquet(f"{root}/log"))
+    targets = I.IngestTargets.under(f"{root}/store")
+    SI.start_ingest_stream(spark, log, table(spark, base_dir, "event_logs"), targets,
+                           f"{root}/consumer").awaitTermination()
+    return SI.read_appended(spark, targets)
+
+
 def live_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelopes per 10-second enqueue window, maintained on the stream."""
     root = work_dir(spark, "live-throughput", fresh=True)

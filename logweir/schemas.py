@@ -64,9 +64,18 @@ RUNS = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+DELIVERIES = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("consumer_id", T.IntegerType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
 TABLES = {
     "requests": REQUESTS,
     "envelopes": ENVELOPES,
+    "deliveries": DELIVERIES,
     "event_logs": EVENT_LOGS,
     "legacy_logs": LEGACY_LOGS,
     "samples": SAMPLES,

@@ -99,15 +99,17 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
         classified.unpersist()
 
 
-def start_ingest_stream(spark: SparkSession, log_path: str, base: DataFrame,
+def start_ingest_stream(spark: SparkSession, log: str | DataFrame, base: DataFrame,
                         targets: I.IngestTargets, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         processing_time: str | None = None, since=None,
                         after_write: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Start the ingest stream.  ``after_write`` (if given) is called with the
+    """Start the ingest stream over ``log``: the path of a landed log, or any
+    streaming DataFrame of envelopes.  ``after_write`` (if given) is called with the
     epoch id after the epoch's writes and before Spark commits it; recovery
     drills use it to stop the stream at that point."""
-    stream = read_log_stream(spark, log_path, max_files_per_trigger, since)
+    stream = (log if isinstance(log, DataFrame)
+              else read_log_stream(spark, log, max_files_per_trigger, since))
     key = sinks.stream_key(spark, checkpoint)
     high_water = {"id": S.max_row_id(
         base.select(*schemas.STORED_COLUMNS).unionByName(

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["requests", "envelopes", "event_logs", "legacy_logs", "samples", "runs"]
+TABLE_NAMES = ["requests", "envelopes", "event_logs", "legacy_logs", "samples", "runs",
+               "deliveries"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -16,6 +16,7 @@ CASES = [
     ("replay_from", P.REPLAY_FROM_SQL),
     ("archive_envelopes", P.ARCHIVE_ENVELOPES_SQL),
     ("apply_retention", P.APPLY_RETENTION_SQL),
+    ("consumer_scaling", P.CONSUMER_SCALING_SQL),
 ]
 
 
