@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame
 
 def spread(df: DataFrame) -> DataFrame:
     """``df``, redistributed when it has fewer partitions than the cluster's
-    default parallelism.  Sessions that expose no partition count (remote
-    sessions) get ``df`` unchanged: spreading is only an optimization."""
+    default parallelism."""
     if df.isStreaming:
         return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
     if current < target:
         return df.repartition(target)
     return df

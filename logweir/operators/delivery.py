@@ -73,7 +73,9 @@ def redelivery_audit(env: DataFrame) -> DataFrame:
     """Per partition: rows delivered, distinct messages, messages delivered in
     more than one batch, exact repeat rows, and bodies retried under more than
     one sequence number."""
-    whole = env.groupBy(*env.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Bodies are compared by digest, so that only short rows are shuffled.
+    short = env.withColumns({"_blank": is_blank("body"), "body": F.sha2("body", 256)})
+    whole = short.groupBy(*short.columns).agg(F.count(F.lit(1)).alias("_n"))
     rows = whole.groupBy("partition_id").agg(
         F.sum("_n").alias("delivered_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
     per_message = (whole.select("partition_id", "sequence_number", "batch_id").distinct()
@@ -82,7 +84,7 @@ def redelivery_audit(env: DataFrame) -> DataFrame:
     messages = per_message.groupBy("partition_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_batches") > 1).alias("redelivered_messages"))
-    retried = (whole.where(~is_blank("body"))
+    retried = (whole.where(~F.col("_blank"))
                .select("partition_id", "body", "sequence_number").distinct()
                .groupBy("partition_id", "body").agg(F.count(F.lit(1)).alias("_seqs"))
                .groupBy("partition_id")
