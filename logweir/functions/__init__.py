@@ -5,10 +5,10 @@ from logweir.functions.clock import (
     truncated_mean,
 )
 from logweir.functions.ids import guid_from, md5_partition
-from logweir.functions.text import fold, fold_in, is_blank, utf16_units
+from logweir.functions.text import cut_utf16, fold, fold_in, is_blank, utf16_units
 
 __all__ = [
     "bucket_start", "epoch_date", "int_div", "micros_floor", "millis_between",
     "seconds_between", "truncated_mean", "guid_from", "md5_partition",
-    "fold", "fold_in", "is_blank", "utf16_units",
+    "cut_utf16", "fold", "fold_in", "is_blank", "utf16_units",
 ]

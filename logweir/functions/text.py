@@ -53,3 +53,15 @@ def fold_in(c: Column | str, labels) -> Column:
     if isinstance(labels, str):
         labels = [labels]
     return fold(c).isin([fold(F.lit(x)) for x in labels])
+
+
+def cut_utf16(text, limit: int) -> Column:
+    """The longest beginning of ``text`` with at most ``limit`` UTF-16 units that
+    splits no surrogate pair."""
+    text = F.col(text) if isinstance(text, str) else text
+    units = F.encode(text, "UTF-16BE")
+    # A first half of a pair in the last place has lost its second half.
+    halved = F.hex(F.substring(units, 2 * limit - 1, 1)).between("D8", "DB")
+    kept = F.decode(F.when(halved, F.substring(units, 1, 2 * limit - 2))
+                    .otherwise(F.substring(units, 1, 2 * limit)), "UTF-16BE")
+    return F.when(utf16_units(text) > limit, kept).otherwise(text)

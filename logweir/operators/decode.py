@@ -30,9 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir import schemas
-from logweir.functions import is_blank, utf16_units
+from logweir.functions import cut_utf16, is_blank, utf16_units
 from logweir.functions.fence import evaluate_once
-from logweir.functions.parallel import spread
 from logweir.session import prepare_session
 
 POISON_REASONS = ("blank_body", "malformed_json", "wrong_type", "blank_id", "too_long")
@@ -87,17 +86,19 @@ def us_timestamp(text: Column) -> Column:
         F.concat(text, F.lit(" +0000")), F.lit(US_FORMAT + " Z")))
 
 
-def classify_envelopes(env: DataFrame, now) -> DataFrame:
+def classify_envelopes(env: DataFrame, now, cut_long: bool = False) -> DataFrame:
     """All envelope columns plus the decoded record fields and ``poison_reason``.
 
     ``now`` is the time given to events whose timestamp is absent, not a
-    string, or unparsable.
+    string, or unparsable.  ``cut_long`` cuts source, level and partition key to
+    their limits instead of rejecting them.  ``has_id`` tells keys given in the
+    body from those made of the log position.
     """
     prepare_session(env.sparkSession)
     now_col = F.lit(now).cast("timestamp")
     body = F.col("body")
     digest = F.md5(body)
-    df = spread(env).withColumn("_v", F.try_parse_json(
+    df = env.withColumn("_v", F.try_parse_json(
         F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]'))))
     df = df.withColumn("_complete", F.coalesce(
         F.try_variant_get("_v", "$[1]", "string") == digest, F.lit(False)))
@@ -134,6 +135,10 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
                 .otherwise(F.col("partition_key")),
         "_ts_text": text("timestamp"),
     })
+    if cut_long:
+        df = df.withColumns({"_source": cut_utf16("_source", schemas.SOURCE_MAX),
+                             "_level": cut_utf16("_level", schemas.LEVEL_MAX),
+                             "_pk": cut_utf16("_pk", schemas.PARTITION_KEY_MAX)})
     df = df.withColumn("_key", F.when(F.col("_id_present"), F.col("_id")).otherwise(fallback_key))
     ts_text = F.col("_ts_text")
     df = df.withColumn("_iso_text", F.when(ts_text.rlike(ISO_PATTERN), iso_normalized(ts_text)))
@@ -160,7 +165,7 @@ def classify_envelopes(env: DataFrame, now) -> DataFrame:
         F.when(ok, F.col("_pk")).alias("partition_key"),
         F.when(ok, F.col("_event_time")).alias("event_time"),
         F.when(ok, F.col("enqueued_at")).alias("record_enqueued_at"),
-        "poison_reason")
+        F.col("_id_present").alias("has_id"), "poison_reason")
     return out
 
 

@@ -102,21 +102,27 @@ def _ceil_div(a, b: int):
     return F.call_function("div", a + F.lit(b - 1), F.lit(b))
 
 
-def partition_load(env: DataFrame) -> DataFrame:
-    """Per partition: peak events/s and bytes/s against partition capacity,
-    utilisation, hot flag, and the partitions needed with 20% headroom.
-
-    A message counts once however often it was delivered: messages are
-    deduplicated on (partition, sequence number) first, then counted per
-    whole second of enqueue time.
-    """
+def partition_seconds(env: DataFrame) -> DataFrame:
+    """Events ``_e`` and bytes ``_b`` per partition and whole second ``_s`` of enqueue
+    time.  A message counts once, at its first delivery, however often it came."""
     messages = env.groupBy("partition_id", "sequence_number").agg(
         F.min(F.struct("enqueued_at", F.octet_length("body").alias("bytes"))).alias("_m"))
-    per_second = (messages.select("partition_id", micros_floor("_m.enqueued_at", 1).alias("_s"),
-                                  F.col("_m.bytes").alias("bytes"))
-                  .groupBy("partition_id", "_s")
-                  .agg(F.count(F.lit(1)).alias("_e"),
-                       F.coalesce(F.sum("bytes"), F.lit(0)).alias("_b")))
+    return (messages.select("partition_id", micros_floor("_m.enqueued_at", 1).alias("_s"),
+                            F.col("_m.bytes").alias("bytes"))
+            .groupBy("partition_id", "_s")
+            .agg(F.count(F.lit(1)).alias("_e"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("_b")))
+
+
+def utilisation_pct(events: str, size: str):
+    """Load of a partition in one second, in percent of its capacity."""
+    return F.lit(100.0) * F.greatest(F.col(events) / F.lit(float(PARTITION_EVENTS_PER_SEC)),
+                                     F.col(size) / F.lit(float(PARTITION_BYTES_PER_SEC)))
+
+
+def partition_load(env: DataFrame) -> DataFrame:
+    """Per partition: peak events/s and bytes/s against partition capacity,
+    utilisation, hot flag, and the partitions needed with 20% headroom."""
+    per_second = partition_seconds(env)
     per_partition = per_second.groupBy("partition_id").agg(
         F.max("_e").alias("peak_events_per_sec"), F.max("_b").alias("peak_bytes_per_sec"))
     overall = (per_second.groupBy("_s").agg(F.sum("_e").alias("_e"), F.sum("_b").alias("_b"))
@@ -125,9 +131,7 @@ def partition_load(env: DataFrame) -> DataFrame:
         F.greatest(_ceil_div(F.col("_pe") * HEADROOM_NUM, HEADROOM_DEN * PARTITION_EVENTS_PER_SEC),
                    _ceil_div(F.col("_pb") * HEADROOM_NUM, HEADROOM_DEN * PARTITION_BYTES_PER_SEC))
         .cast("int").alias("partitions_needed"), F.lit(1).alias("_one"))
-    util = F.lit(100.0) * F.greatest(
-        F.col("peak_events_per_sec") / F.lit(float(PARTITION_EVENTS_PER_SEC)),
-        F.col("peak_bytes_per_sec") / F.lit(float(PARTITION_BYTES_PER_SEC)))
+    util = utilisation_pct("peak_events_per_sec", "peak_bytes_per_sec")
     return (per_partition.withColumn("_one", F.lit(1))
             .join(F.broadcast(needed), "_one", "left")
             .select("partition_id", "peak_events_per_sec", "peak_bytes_per_sec",
@@ -135,6 +139,23 @@ def partition_load(env: DataFrame) -> DataFrame:
                     (util > F.lit(HOT_UTILISATION_PCT)).alias("hot"), "partitions_needed"))
 
 
+def fallback_key_collisions(classified: DataFrame) -> DataFrame:
+    """Messages without an id whose key, made of their log position, also occurs in
+    another partition.  The store keeps one of them (``kept``) and drops the rest
+    as duplicates; ``full_key`` names the partition too and is never shared."""
+    messages = (classified.where(F.col("poison_reason").isNull() & ~F.col("has_id"))
+                .groupBy(fold("event_key").alias("_k"), "partition_id", "sequence_number")
+                .agg(F.min("event_key").alias("event_key"), F.min("enqueued_at").alias("_t")))
+    order = F.struct("_t", "partition_id", "sequence_number")
+    shared = (messages.groupBy("_k")
+              .agg(F.count_distinct("partition_id").alias("partitions"), F.min(order).alias("_first"))
+              .where(F.col("partitions") > 1))
+    return messages.join(shared, "_k").select(
+        "event_key", "partition_id", "sequence_number", "partitions",
+        (order == F.col("_first")).alias("kept"),
+        F.concat_ws("_", F.lit("log"), "partition_id", "sequence_number").alias("full_key"))
+
+
 def replay_from(env: DataFrame, since) -> DataFrame:
     """Envelopes enqueued at or after ``since`` (start of a replay without a
     checkpoint); earlier ones are never read."""

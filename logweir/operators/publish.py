@@ -15,7 +15,7 @@ from logweir import schemas
 from logweir.functions import md5_partition
 from logweir.operators.admission import accepted_events
 from logweir.operators.batching import MAX_BYTES, assign_batches
-from logweir.operators.ingest import path_exists
+from logweir.sources.stored import path_exists
 from logweir.operators.ordinal import with_ordinal
 
 LOG_PARTITIONS = 24

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from logweir.operators import admission as A
 from logweir.operators import batching as B
 from logweir.operators import publish as U
-from logweir.plans.common import table
+from logweir.plans.common import landed
 from logweir.session import work_dir
 
 ACCEPTED_SCHEMA = T.StructType([
@@ -44,37 +44,37 @@ def run_admission(requests: DataFrame, log_path: str, rejects_path: str) -> None
 def admission_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admit every landed request; return the events appended to the log."""
     root = work_dir(spark, "admission", fresh=True)
-    run_admission(table(spark, base_dir, "requests"), f"{root}/log", f"{root}/rejects")
+    run_admission(landed(spark, base_dir, "requests"), f"{root}/log", f"{root}/rejects")
     return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/log")
 
 
 def admission_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the reject table of every landed request; return it."""
     root = work_dir(spark, "rejects", fresh=True)
-    A.rejected_events(table(spark, base_dir, "requests")).write.parquet(root)
+    A.rejected_events(landed(spark, base_dir, "requests")).write.parquet(root)
     return spark.read.schema(REJECT_SCHEMA).parquet(root)
 
 
 def request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """HTTP status and accepted count per landed request."""
-    return A.request_outcomes(table(spark, base_dir, "requests"))
+    return A.request_outcomes(landed(spark, base_dir, "requests"))
 
 
 def dropped_valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events lost behind an invalid one of their request, to be sent again."""
-    return A.dropped_valid_events(table(spark, base_dir, "requests"))
+    return A.dropped_valid_events(landed(spark, base_dir, "requests"))
 
 
 def publish_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append every admitted event to the log as an envelope; return the log."""
     root = work_dir(spark, "publish", fresh=True)
-    U.publish_events(table(spark, base_dir, "requests"), f"{root}/log", f"{root}/refused",
+    U.publish_events(landed(spark, base_dir, "requests"), f"{root}/log", f"{root}/refused",
                      dt.datetime.now(dt.timezone.utc))
     return U.read_published(spark, f"{root}/log")
 
 
 def _batched(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = A.accepted_events(table(spark, base_dir, "requests"), with_producer=True)
+    events = A.accepted_events(landed(spark, base_dir, "requests"), with_producer=True)
     return B.assign_batches(events, max_events=B.MAX_EVENTS, max_wait_ms=B.MAX_WAIT_MS)
 
 

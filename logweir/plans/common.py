@@ -14,6 +14,15 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table whose JSON is parsed.  The session setting ``logweir.parse.partitions``
+    deals its rows over that many tasks, for input in fewer row groups than there
+    are cores.  By default, rows are parsed where they are read."""
+    rows = table(spark, base_dir, name)
+    partitions = spark.conf.get("logweir.parse.partitions", None)
+    return rows.repartition(int(partitions)) if partitions else rows
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

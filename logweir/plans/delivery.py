@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from logweir.operators import consumers as C
 from logweir.operators import decode as D
 from logweir.operators import delivery as V
-from logweir.plans.common import latest_enqueue_time, scalar, table
+from logweir.plans.common import landed, latest_enqueue_time, scalar, table
 from logweir.session import work_dir
 from logweir.sources import files
+from logweir.sources.stored import run_key
 
 
 def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
     now = latest_enqueue_time(spark, base_dir)
-    return D.classify_envelopes(table(spark, base_dir, "envelopes"), now)
+    return D.classify_envelopes(landed(spark, base_dir, "envelopes"), now)
 
 
 def decode_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every envelope decoded to a record or a poison reason."""
     now = latest_enqueue_time(spark, base_dir)
-    return D.decode_envelopes(table(spark, base_dir, "envelopes"), now)
+    return D.decode_envelopes(landed(spark, base_dir, "envelopes"), now)
 
 
 def poison_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def poison_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     from logweir.operators import store as S
     targets = I.IngestTargets.under(work_dir(spark, "quarantine", fresh=True))
     classified = _classified(spark, base_dir)
-    key = I.run_key()
+    key = run_key()
     I.write_run(D.poison_of(classified), targets.quarantine, key)
     I.write_run(S.batch_metrics(classified, table(spark, base_dir, "event_logs")).coalesce(1),
                 targets.metrics, key)
@@ -135,6 +136,11 @@ def ingest_throughput_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.ingest_throughput_report(metrics, table(spark, base_dir, "deliveries"))
 
 
+def fallback_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages without an id that the store would take for copies of each other."""
+    return V.fallback_key_collisions(_classified(spark, base_dir))
+
+
 def _latest_run_start(spark: SparkSession, base_dir: str):
     runs = table(spark, base_dir, "runs")
     return scalar(runs.orderBy(F.col("started_at").desc(), F.col("run_id"))

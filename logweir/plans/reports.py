@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.operators import alerts
 from logweir.operators import reports as R
 from logweir.plans.common import (
     latest_event_time, latest_generator_run, latest_run_end, table,
@@ -425,3 +426,30 @@ def approx_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_partition_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source group: estimated distinct partition keys."""
     return R.approx_distinct_partition_keys(table(spark, base_dir, "event_logs"))
+
+
+def alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past alert on latency, request errors and partition utilisation."""
+    return alerts.alert_history(*(table(spark, base_dir, name) for name in ("event_logs", "samples", "envelopes")))
+
+
+ALERT_HISTORY_SQL = """
+WITH msg AS (SELECT partition_id, arg_min(enqueued_at, enqueued_at) AS t,
+                    arg_min(octet_length(encode(body)), enqueued_at) AS bytes
+             FROM envelopes GROUP BY partition_id, sequence_number),
+     sec AS (SELECT partition_id, date_trunc('second', t) AS s,
+                    100.0::DOUBLE * greatest(count(*) / 1000.0::DOUBLE, sum(bytes) / 1000000.0::DOUBLE) AS u
+             FROM msg GROUP BY 1, 2),
+     v AS (SELECT 'latency' AS rule, date_trunc('minute', created_at) AS m, 2000 AS most,
+                  avg(epoch_us(created_at) // 1000 - epoch_us(event_time) // 1000) AS value
+           FROM event_logs GROUP BY 2
+           UNION ALL SELECT 'errors', date_trunc('minute', started_at), 1,
+                  100.0::DOUBLE * count(*) FILTER (WHERE NOT ok) / count(*) FROM samples GROUP BY 2
+           UNION ALL SELECT 'utilisation', date_trunc('minute', s), 80, max(u) FROM sec GROUP BY 2),
+     i AS (SELECT rule, m, value, epoch_us(m) // 60000000
+                  - row_number() OVER (PARTITION BY rule ORDER BY m) AS island
+           FROM v WHERE value > most)
+SELECT rule, min(m) AS started_at, max(m) + INTERVAL 1 MINUTE AS ended_at, count(*) AS minutes,
+       max(value) AS worst
+FROM i GROUP BY rule, island
+"""

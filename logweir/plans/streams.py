@@ -10,12 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir import schemas
 from logweir.operators import ingest as I
 from logweir.operators import publish as U
 from logweir.plans.admission import ACCEPTED_SCHEMA, REJECT_SCHEMA
-from logweir.plans.common import table
+from logweir.plans.common import landed, latest_enqueue_time, table
 from logweir.session import work_dir
 from logweir.sources import files
+from logweir.sources.stored import merge_files, read_store, run_key
 from logweir.sources.tables import table_path
 from logweir.streaming import admission as SA
 from logweir.streaming import ingest as SI
@@ -23,6 +25,7 @@ from logweir.streaming import monitor as M
 from logweir.streaming import sinks
 
 FILES_PER_TRIGGER = 8
+CUTOVER = dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc)
 
 
 def admission_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,11 +48,11 @@ def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log read as a stream into the stored table; returns the appended rows."""
     root = work_dir(spark, "ingest-stream", fresh=True)
     log = _landed(spark, base_dir, root)
-    targets = I.IngestTargets.under(root)
+    targets = I.IngestTargets.under(root, indexed=True)
     q = SI.start_ingest_stream(spark, log, table(spark, base_dir, "event_logs"), targets,
                                f"{root}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER)
     q.awaitTermination()
-    return SI.read_appended(spark, targets)
+    return read_store(spark, targets.store)
 
 
 def ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint, then replayed with the checkpoint lost; returns the appended rows."""
     root = work_dir(spark, "ingest-restart", fresh=True)
     log = _landed(spark, base_dir, root)
-    targets = I.IngestTargets.under(root)
+    targets = I.IngestTargets.under(root, indexed=True)
     return SI.restart_drill(spark, log, table(spark, base_dir, "event_logs"), targets, root,
                             max_files_per_trigger=FILES_PER_TRIGGER)
 
@@ -76,10 +79,26 @@ def requests_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
     (requests.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/producer")
      .trigger(availableNow=True).start().awaitTermination())
     log = U.as_envelopes(spark.readStream.schema(U.PUBLISHED).parquet(f"{root}/log"))
-    targets = I.IngestTargets.under(f"{root}/store")
+    targets = I.IngestTargets.under(f"{root}/store", indexed=True)
     SI.start_ingest_stream(spark, log, table(spark, base_dir, "event_logs"), targets,
                            f"{root}/consumer").awaitTermination()
-    return SI.read_appended(spark, targets)
+    return read_store(spark, targets.store)
+
+
+def backfill_then_stream(spark: SparkSession, base_dir: str, cutover: dt.datetime = CUTOVER,
+                         overlap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Envelopes before ``cutover`` stored by a batch run, and those after it, with an
+    ``overlap``, by a stream into the same table; returns the rows of both."""
+    root = work_dir(spark, "backfill", fresh=True)
+    targets = I.IngestTargets.under(root, indexed=True)
+    logs = table(spark, base_dir, "event_logs")
+    old = landed(spark, base_dir, "envelopes").where(F.col("enqueued_at") < F.lit(cutover))
+    I.ingest(old, logs, latest_enqueue_time(spark, base_dir), targets)
+    recent = (spark.readStream.schema(schemas.ENVELOPES).parquet(table_path(base_dir, "envelopes*"))
+              .where(F.col("enqueued_at") >= F.lit(cutover - overlap)))
+    SI.start_ingest_stream(spark, recent, logs, targets, f"{root}/checkpoint").awaitTermination()
+    merge_files(spark, targets.store)
+    return read_store(spark, targets.store)
 
 
 def live_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +134,7 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "fan-out", fresh=True)
     log = _landed(spark, base_dir, root)
     base = table(spark, base_dir, "event_logs")
-    targets = I.IngestTargets.under(f"{root}/store")
+    targets = I.IngestTargets.under(f"{root}/store", indexed=True)
     store = SI.start_ingest_stream(spark, log, base, targets, f"{root}/store/checkpoint",
                                    max_files_per_trigger=FILES_PER_TRIGGER)
     monitor = M.start_window_sink(M.live_throughput(SI.read_log_stream(spark, log)),
@@ -124,7 +143,7 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     archive_name = sinks.stream_key(spark, f"{root}/archive/checkpoint")
 
     def archive_batch(batch, epoch_id):
-        files.write_archive(batch, f"{root}/archive/out", I.run_key(archive_name, epoch_id))
+        files.write_archive(batch, f"{root}/archive/out", run_key(archive_name, epoch_id))
 
     archive = (SI.read_log_stream(spark, log, FILES_PER_TRIGGER).writeStream
                .foreachBatch(archive_batch)
@@ -139,7 +158,7 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     archived = files.archived_runs(spark, f"{root}/archive/out")
     return spark.createDataFrame([
         ("store", runs.agg(F.sum("received")).first()[0], runs.select("run").distinct().count(),
-         SI.read_appended(spark, targets).count()),
+         read_store(spark, targets.store).count()),
         ("monitoring", windows.agg(F.sum("events")).first()[0], epochs.count(), windows.count()),
         ("archive", archived.count(), archived.select("run").distinct().count(),
          files.read_archive(spark, f"{root}/archive/out").count()),

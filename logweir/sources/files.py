@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from logweir import schemas
 from logweir.functions import epoch_date
-from logweir.operators.ingest import run_key
+from logweir.sources.stored import run_key
 
 ARCHIVE_PARTITIONS = ["partition_id", "enqueued_date"]
 ARCHIVE_SCHEMA = T.StructType(
@@ -28,7 +28,7 @@ ARCHIVE_COLUMNS = schemas.ENVELOPE_COLUMNS + ["enqueued_date"]
 
 def write_archive(env: DataFrame, path: str, run: str | None = None) -> None:
     """Keep raw envelopes by log partition and UTC enqueue date.  ``run`` names the
-    run (see ``operators.ingest.run_key``); by default it is a new one."""
+    run (see ``sources.stored.run_key``); by default it is a new one."""
     rows = env.withColumn("enqueued_date", epoch_date("enqueued_at"))
     (rows.write.mode("overwrite").partitionBy(*ARCHIVE_PARTITIONS)
      .parquet(f"{path.rstrip('/')}/run={run or run_key()}"))

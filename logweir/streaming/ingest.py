@@ -1,21 +1,18 @@
 """The consumer as a stream: decode, quarantine, store once, count.
 
-The log is read as a file stream (``maxFilesPerTrigger`` bounds a
-micro-batch; the landed log holds one file per delivery batch).  Each
-micro-batch runs the batch ingest job against the stored table plus every
-row appended so far:
-
-* appended rows go to ``store/query=<id>/epoch=<n>``, written in overwrite
-  mode, and the key check excludes that folder: a replayed epoch (a crash
-  after the write but before Spark committed the offsets) recomputes the same
-  rows with the same ids and replaces them;
-* a replay without a checkpoint reads everything again under a new query id
+Each micro-batch is one run of the ingest job, into the same stored table as
+batch runs, against every row stored so far:
+
+* the run is named by stream and epoch, and the key check leaves out its own
+  rows, so a replayed epoch (a crash after the write but before Spark committed
+  the offsets) replaces them;
+* a replay without a checkpoint reads everything again under a new stream name
   and appends nothing, because every key is already stored;
-* quarantine rows and counts are written per epoch under a run key that
-  sorts by stream start and epoch; readers add up a delivery batch's parts
+* readers of the quarantine and the counts add up a delivery batch's parts
   within its latest stream, so a replay replaces the rows of earlier streams.
 
-Late events are stored: the key check covers every stored row.
+Late events are stored: the key check covers every stored row.  With an index of
+stored keys it reads only the buckets that the micro-batch needs.
 """
 
 from __future__ import annotations
@@ -33,6 +30,7 @@ from logweir import schemas
 from logweir.operators import decode as D
 from logweir.operators import ingest as I
 from logweir.operators import store as S
+from logweir.sources.stored import read_store, run_key
 from logweir.streaming import sinks
 
 LANDED_SCHEMA = T.StructType([f for f in schemas.ENVELOPES.fields if f.name != "batch_id"]
@@ -69,28 +67,14 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     epoch numbers its rows above its earlier attempt, whose folder it then
     replaces: ids stay distinct.
     """
-    spark = batch.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc)
     # The source is scanned once: every later read uses the persisted rows.
     classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
-    if classified.isEmpty():
-        classified.unpersist()
-        return 0
-    appended = sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS,
-                                 exclude=(query_id, epoch_id))
-    stored = base.select(*schemas.STORED_COLUMNS).unionByName(appended)
     try:
-        key = I.run_key(query_id, epoch_id)
-        I.write_run(D.poison_of(classified), targets.quarantine, key)
-        records = D.records_of(classified)
-        outcomes = S.key_outcomes(records, S.stored_under_keys_of(records, stored)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        start_id = S.max_row_id(stored) if high_water is None else high_water["id"]
-        rows = I.new_rows(classified, stored, now, outcomes, start_id)
-        metrics = S.batch_metrics(classified, stored, outcomes)
-        I.write_run(metrics.coalesce(1), targets.metrics, key)
-        sinks.write_epoch(rows, targets.store, query_id, epoch_id)
-        outcomes.unpersist()
+        if classified.isEmpty():
+            return 0
+        rows = I.ingest_run(classified, base, now, targets, run_key(query_id, epoch_id),
+                            None if high_water is None else high_water["id"])
         top = rows.agg(F.max("row_id"), F.count(F.lit(1))).first()
         if high_water is not None and top[0] is not None:
             high_water["id"] = max(high_water["id"], int(top[0]))
@@ -111,9 +95,7 @@ def start_ingest_stream(spark: SparkSession, log: str | DataFrame, base: DataFra
     stream = (log if isinstance(log, DataFrame)
               else read_log_stream(spark, log, max_files_per_trigger, since))
     key = sinks.stream_key(spark, checkpoint)
-    high_water = {"id": S.max_row_id(
-        base.select(*schemas.STORED_COLUMNS).unionByName(
-            sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS)))}
+    high_water = {"id": S.max_row_id(I.stored_view(spark, base, targets.store))}
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         ingest_micro_batch(batch, epoch_id, key, base, targets, high_water=high_water)
@@ -126,11 +108,6 @@ def start_ingest_stream(spark: SparkSession, log: str | DataFrame, base: DataFra
     return writer.start()
 
 
-def read_appended(spark: SparkSession, targets: I.IngestTargets) -> DataFrame:
-    """Every row the stream (all its runs) appended to the store."""
-    return sinks.read_epochs(spark, targets.store, schemas.EVENT_LOGS)
-
-
 class DrillStop(RuntimeError):
     """Raised inside a micro-batch to stop a stream after its writes."""
 
@@ -163,4 +140,4 @@ def restart_drill(spark: SparkSession, log_path: str, base: DataFrame,
     replay = start_ingest_stream(spark, log_path, base, targets, f"{work}/checkpoint-lost",
                                  max_files_per_trigger)
     replay.awaitTermination()
-    return read_appended(spark, targets)
+    return read_store(spark, targets.store)

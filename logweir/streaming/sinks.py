@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.ingest import new_run_name, path_exists
+from logweir.sources.stored import new_run_name, path_exists
 
 
 def stream_key(spark: SparkSession, checkpoint: str) -> str:

@@ -10,6 +10,7 @@ from logweir import schemas
 from logweir.operators import delivery as V
 from logweir.operators import reports as R
 from logweir.operators.runs import request_latency_stats
+from logweir.sources.stored import read_store
 
 T0 = dt.datetime(2026, 2, 2, 0, 0, 0)
 
@@ -180,7 +181,7 @@ def test_results_do_not_depend_on_the_local_zone(spark, monkeypatch, tmp_path):
             time.tzset()
             targets = I.IngestTargets.under(str(tmp_path / zone))
             SI.ingest_micro_batch(env, 0, "000000000000001-stream", logs, targets)
-            stored = SI.read_appended(spark, targets).selectExpr("max(unix_seconds(created_at))").first()[0]
+            stored = read_store(spark, targets.store).selectExpr("max(unix_seconds(created_at))").first()[0]
             assert abs(stored - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
             counts[zone] = (delivery.apply_retention(spark, base).count(), reports.filter_logs(spark, base).count())
     finally:

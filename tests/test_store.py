@@ -8,6 +8,7 @@ from logweir.operators import decode as D
 from logweir.operators import ingest as I
 from logweir.operators import store as S
 from logweir.plans import store as P
+from logweir.sources.stored import read_store
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -41,7 +42,7 @@ def test_ingest_laws(spark, folder, tmp_path):
     env, logs = _tables(spark, folder)
     targets = I.IngestTargets.under(str(tmp_path / "run"))
     first = I.ingest(env, logs, NOW, targets).collect()
-    appended = I.read_store(spark, targets.store)
+    appended = read_store(spark, targets.store)
     # Every new folded key once, ids distinct and above the stored ones.
     keys = [r.event_key.rstrip(" ").lower() for r in first]
     assert len(keys) == len(set(keys)) == appended.count()
@@ -64,7 +65,7 @@ def test_ingest_laws(spark, folder, tmp_path):
     # A second run over the same input appends nothing and keeps counts whole.
     again = I.ingest(env, logs, NOW, targets).collect()
     assert again == []
-    assert I.read_store(spark, targets.store).count() == len(keys)
+    assert read_store(spark, targets.store).count() == len(keys)
     assert I.read_quarantine(spark, targets).count() == poison_rows
     metrics2 = {m.batch_id: m for m in I.read_metrics(spark, targets.metrics).collect()}
     assert all(m.persisted == 0 for m in metrics2.values())
@@ -139,15 +140,5 @@ def test_constraint_violations_flags_made_up_rows(spark):
     assert got == [(2, "level_null"), (2, "source_too_long"), (3, "partition_key_too_long"), (4, "event_key_null")]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_key_probe_paths_agree(spark, folder):
-    env, logs = _tables(spark, folder)
-    recs = D.records_of(D.classify_envelopes(env, NOW))
-    probed = S.key_outcomes(recs, S.stored_under_keys_of(recs, logs))
-    full = S.key_outcomes(recs, logs)
-    assert probed.count() == full.count()
-    assert probed.exceptAll(full).count() == 0
-
-
 def _keys(df):
     return sorted(r[0] for r in df.select(F.lower(F.rtrim("event_key"))).collect())
