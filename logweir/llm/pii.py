@@ -6,11 +6,13 @@ nowhere else.  So the corpus is searched for such terms.  For a protected value
 ``e`` and a term ``t`` near it, the disclosure is the share of the information
 in ``e`` that ``t`` reveals, PMI(e; t) / IC(e):
 
-    1 - log(docs(t) / docs(e, t)) / log(docs / docs(e))
+    1 - log((docs(t) + 1) / (docs(e, t) + docs(e) / docs)) / log(docs / docs(e))
 
-Terms at or above the threshold are masked too, wherever they stand near the
-value.  A pair needs several different contexts, so copies of one document
-prove nothing.
+The estimate of how often ``e`` comes with ``t`` is smoothed by one more
+document that has ``t`` and is like the corpus as a whole.  So terms near values
+that occur only once are scored too.  Terms at or above the threshold are masked
+wherever they stand near the value.  Equal texts count once, so copies prove
+nothing.
 
 Defined results: null text has no spans and stays null when masked.  Spans of
 different kinds may overlap; a masked overlap gets the label of the first.
@@ -82,57 +84,51 @@ def find_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _near(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
-    """``(entity, context, term, start, end)`` of the words around each span."""
+def _near(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
+    """``(entity, term, start, end)`` of the words around each span."""
     for start, end, kind in spans:
         left, right = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
-        around = text[left:start] + "\0" + text[end:right]
         entity = hashlib.md5(f"{kind}:{text[start:end].lower()}".encode()).hexdigest()
-        context = hashlib.md5(around.encode()).hexdigest()
         for match in _WORD.finditer(text, left, right):
             if not any(s < match.end() and match.start() < e for s, e, _ in spans):
-                yield entity, context, match.group().lower(), match.start(), match.end()
+                yield entity, match.group().lower(), match.start(), match.end()
 
 
 def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc", "text_key", "entity", "context", "term", "start", "end"]
+    columns = ["text_key", "entity", "term", "start", "end"]
     for batch in batches:
         rows = []
-        for doc, text in zip(batch["doc"], batch["text"], strict=True):
+        for text in batch["text"]:
             if spans := find_spans(text):
                 key = hashlib.md5(text.encode()).hexdigest()
-                rows += [(doc, key, *near) for near in _near(text, spans)]
+                rows += [(key, *near) for near in _near(text, spans)]
         yield pd.DataFrame(rows, columns=columns)
 
 
-def disclosing_terms(docs: DataFrame, threshold: float = 0.8, min_contexts: int = 3) -> DataFrame:
+def disclosing_terms(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Terms of ``docs(text)`` that reveal a protected value near them.
 
     One row per text that has some: ``text_key`` (MD5 of the text) and ``terms``,
-    an array of ``struct(start, end)``.  All counts cover all documents.
+    an array of ``struct(start, end)``.  All counts cover all different texts.
     """
     spark = docs.sparkSession
     stored = [work_dir(spark, "disclosure", fresh=True) for _ in range(3)]
-    texts = docs.select("text").where(F.col("text").isNotNull())
-    (texts.withColumn("doc", F.monotonically_increasing_id())
-     .mapInPandas(_mentions, "doc long, text_key string, entity string, context string, "
-                             "term string, start int, end int").write.parquet(stored[0]))
+    texts = docs.select("text").where(F.col("text").isNotNull()).distinct()
+    (texts.mapInPandas(_mentions, "text_key string, entity string, term string, start int, end int")
+     .write.parquet(stored[0]))
     mentions = spark.read.parquet(stored[0])
 
-    total = docs.count()
-    pairs = (mentions.select("entity", "term", "context", "doc").distinct()
-             .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-             .where(F.col("contexts") >= min_contexts))
-    of_entity = (mentions.select("entity", "doc").distinct()
+    total = F.lit(texts.count() + 1)
+    pairs = (mentions.select("entity", "term", "text_key").distinct()
+             .groupBy("entity", "term").agg(F.count("*").alias("together")))
+    of_entity = (mentions.select("entity", "text_key").distinct()
                  .groupBy("entity").agg(F.count("*").alias("with_entity")))
     of_term = (texts.select(F.explode(F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
         .where(F.length("term") >= 4)
         .groupBy("term").agg(F.count("*").alias("with_term")))
-    # A term near the value in every document that has it reveals the value fully.
-    given_away = F.lit(1.0) - (F.log(F.greatest(F.col("with_term") / F.col("together"), F.lit(1.0)))
-                               / F.log((F.lit(total) + 1) / F.col("with_entity")))
+    share = F.col("with_entity") / total
+    given_away = F.lit(1.0) - F.log((F.col("with_term") + 1) / (F.col("together") + share)) / -F.log(share)
     (pairs.join(of_entity, "entity").join(of_term, "term")
      .where(given_away >= threshold).select("entity", "term").write.parquet(stored[1]))
 

@@ -108,6 +108,17 @@ def test_a_word_found_only_near_an_address_is_masked_too(spark):
     assert report[66].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_a_rare_word_beside_an_address_that_occurs_once_is_masked(spark):
+    plain = [prose(i, 300) for i in range(300)]
+    once = f"{prose(900, 12)} ask zanzibar at ann@mail.example.org"
+    copies = [f"{prose(901, 12)} the quagmire of bob@mail.example.org"] * 20
+    others = [f"{prose(i, 20)} quagmire" for i in range(1000, 1040)]
+    masked = [r.text for r in pii.mask_personal_data(documents(spark, [once, *copies, *others, *plain]))
+              .orderBy("doc_id").collect()]
+    assert "zanzibar" not in masked[0] and masked[0].startswith(prose(900, 12))
+    assert all("quagmire" in text for text in masked[1:61])  # copies of one text prove nothing
+
+
 # ---- near-duplicates ----
 
 def shingled(text):
