@@ -1,17 +1,17 @@
 """Finding and masking personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IPv4 addresses, payment cards and phone
-numbers.  A masked address can still be guessed if a rare word near it is found
-nowhere else.  So the corpus is searched for such terms.  For a protected value
-``e`` and a term ``t`` near it, the disclosure is the share of the information
+numbers.  A masked address can still be guessed if a rare word of the same text
+is found nowhere else.  So the corpus is searched for such terms.  For a protected
+value ``e`` and a term ``t`` of one text, the disclosure is the share of the information
 in ``e`` that ``t`` reveals, PMI(e; t) / IC(e):
 
     1 - log((docs(t) + 1) / (docs(e, t) + docs(e) / docs)) / log(docs / docs(e))
 
 The estimate of how often ``e`` comes with ``t`` is smoothed by one more
-document that has ``t`` and is like the corpus as a whole.  So terms near values
+document that has ``t`` and is like the corpus as a whole.  So terms of values
 that occur only once are scored too.  Terms at or above the threshold are masked
-wherever they stand near the value.  Equal texts count once, so copies prove
+wherever they occur, in texts without the value too.  Equal texts count once, so copies prove
 nothing.
 
 Defined results: null text has no spans and stays null when masked.  Spans of
@@ -23,8 +23,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +35,14 @@ from logweir.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-CONTEXT_CHARS = 120
+TEXTS_AT_ONCE = 200
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{4,}")
+_WORD = re.compile(r"[^\W\d_]+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, str]
@@ -84,116 +86,141 @@ def find_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _near(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
-    """``(entity, term, start, end)`` of the words around each span."""
-    for start, end, kind in spans:
-        left, right = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
-        entity = hashlib.md5(f"{kind}:{text[start:end].lower()}".encode()).hexdigest()
-        for match in _WORD.finditer(text, left, right):
-            if not any(s < match.end() and match.start() < e for s, e, _ in spans):
-                yield entity, match.group().lower(), match.start(), match.end()
+def _outside(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """The words of ``text`` that no span touches; ``spans`` are sorted."""
+    at, end = 0, 0
+    for match in _WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < match.end():
+            end, at = max(end, spans[at][1]), at + 1
+        if match.start() >= end:
+            yield match
 
 
-def _mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["text_key", "entity", "term", "start", "end"]
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each batch, ``(term, n)`` with the number of texts that have the term,
+    and the number of texts under an empty term.  For each text with protected
+    values, ``(text_key, entities, terms)``."""
+    columns = ["text_key", "entities", "terms", "term", "n"]
     for batch in batches:
-        rows = []
+        counts, rows = Counter({"": len(batch)}), []
         for text in batch["text"]:
             if spans := find_spans(text):
-                key = hashlib.md5(text.encode()).hexdigest()
-                rows += [(key, *near) for near in _near(text, spans)]
-        yield pd.DataFrame(rows, columns=columns)
+                terms = {match.group().lower() for match in _outside(text, spans)}
+                values = {f"{kind}:{text[start:end].lower()}" for start, end, kind in spans}
+                rows.append((hashlib.md5(text.encode()).hexdigest(),
+                             [hashlib.md5(v.encode()).hexdigest() for v in values], list(terms), None, None))
+            else:
+                terms = {word.lower() for word in set(_WORD.findall(text))}
+            counts.update(terms)
+        yield pd.DataFrame(rows, columns=columns).astype({"n": "Int64"})
+        yield pd.DataFrame({"text_key": None, "entities": None, "terms": None,
+                            "term": list(counts), "n": list(counts.values())}).astype({"n": "Int64"})
 
 
 def disclosing_terms(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Terms of ``docs(text)`` that reveal a protected value near them.
-
-    One row per text that has some: ``text_key`` (MD5 of the text) and ``terms``,
-    an array of ``struct(start, end)``.  All counts cover all different texts.
-    """
+    """``(term)``: the lower-case words of ``docs(text)`` that reveal a protected value."""
     spark = docs.sparkSession
-    stored = [work_dir(spark, "disclosure", fresh=True) for _ in range(3)]
-    texts = docs.select("text").where(F.col("text").isNotNull()).distinct()
-    (texts.mapInPandas(_mentions, "text_key string, entity string, term string, start int, end int")
+    stored = [work_dir(spark, "disclosure", fresh=True) for _ in range(2)]
+    (docs.select("text").where(F.col("text").isNotNull()).distinct()
+     .mapInPandas(_count_words, "text_key string, entities array<string>, terms array<string>, term string, n long")
      .write.parquet(stored[0]))
-    mentions = spark.read.parquet(stored[0])
-
-    total = F.lit(texts.count() + 1)
-    pairs = (mentions.select("entity", "term", "text_key").distinct()
-             .groupBy("entity", "term").agg(F.count("*").alias("together")))
-    of_entity = (mentions.select("entity", "text_key").distinct()
-                 .groupBy("entity").agg(F.count("*").alias("with_entity")))
-    of_term = (texts.select(F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-        .where(F.length("term") >= 4)
-        .groupBy("term").agg(F.count("*").alias("with_term")))
+    counted = spark.read.parquet(stored[0])
+    holders = counted.where(F.col("text_key").isNotNull())
+    of_term = counted.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("n").alias("with_term"))
+    total = F.lit((counted.where(F.col("term") == "").agg(F.sum("n")).first()[0] or 0) + 1)
+
+    # Values found in exactly the same texts disclose alike, so they are counted as
+    # one.  A text with very many values then needs few pairs of value and term.
+    held = holders.select("text_key", F.explode("entities").alias("entity"))
+    same_texts = held.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.expr("bit_xor(xxhash64(text_key))").alias("a"),
+        F.expr("bit_xor(xxhash64(text_key, 1))").alias("b"))
+    groups = held.join(same_texts, "entity").select("text_key", "with_entity", "a", "b").distinct()
+    together = (groups.join(holders.select("text_key", "terms"), "text_key")
+                .select("with_entity", "a", "b", F.explode("terms").alias("term"))
+                .groupBy("with_entity", "a", "b", "term").agg(F.count("*").alias("together"))
+                .select("term", "with_entity", "together").distinct())
     share = F.col("with_entity") / total
     given_away = F.lit(1.0) - F.log((F.col("with_term") + 1) / (F.col("together") + share)) / -F.log(share)
-    (pairs.join(of_entity, "entity").join(of_term, "term")
-     .where(given_away >= threshold).select("entity", "term").write.parquet(stored[1]))
-
-    # Both tables are read back, so Spark knows their sizes and picks the join.
-    (mentions.join(spark.read.parquet(stored[1]), ["entity", "term"])
-     .groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms"))
-     .write.parquet(stored[2]))
-    return spark.read.parquet(stored[2])
-
-
-def _with_terms(text: str | None, terms) -> list[Span]:
-    found = find_spans(text)
-    if terms is not None and len(terms):
-        found = sorted(found + [(t["start"], t["end"], TERM) for t in terms],
-                       key=lambda s: (s[0], (*KINDS, TERM).index(s[2])))
-    return found
+    together.join(of_term, "term").where(given_away >= threshold).select("term").distinct().write.parquet(stored[1])
+    return spark.read.schema("term string").parquet(stored[1])
 
 
-_REPORT = "n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"
-
+def _hashes(words) -> np.ndarray:
+    return pd.util.hash_array(np.array(list(words), dtype=object), categorize=False).view(np.int64)
 
-def _span_report(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
-    """Counts by kind, and spans as ``kind:start:end`` without and with terms."""
-    rows = []
-    for text, extra in zip(texts, terms, strict=True):
-        found = _with_terms(text, extra)
-        kinds = [kind for _, _, kind in found]
-        shown = [f"{kind}:{start}:{end}" for start, end, kind in found]
-        rows.append((*(kinds.count(k) for k in KINDS),
-                     ",".join(s for s, k in zip(shown, kinds, strict=True) if k != TERM), ",".join(shown)))
-    return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_spans", "spans"])
 
+def _finder(terms: DataFrame) -> Callable[[pd.Series], Iterator[list[Span]]]:
+    """A function that finds the spans of each text, those of ``terms`` included.
 
-def _masked(texts: pd.Series, terms: pd.Series) -> pd.Series:
-    """Each text with labels such as ``[EMAIL]`` in place of its spans."""
-    out = []
-    for text, extra in zip(texts, terms, strict=True):
-        parts, at = [], 0
-        for start, end, kind in _with_terms(text, extra):
-            if start >= at:
-                parts += [text[at:start], f"[{kind.upper()}]"]
-            at = max(at, end)
-        out.append("".join(parts) + text[at:] if parts else text)
-    return pd.Series(out, dtype=object)
+    Tasks get the terms as sorted 64-bit hashes, so texts need no join.  Their
+    number follows the vocabulary, which grows far slower than the texts.
+    """
+    hashed = F.pandas_udf(lambda words: pd.Series(_hashes(words)), "long")
+    found = terms.select(hashed("term").alias("h")).toArrow()["h"].to_numpy()
+    known = terms.sparkSession.sparkContext.broadcast(np.sort(found))
+
+    def spans_in(texts: pd.Series) -> Iterator[list[Span]]:
+        words = [set(_WORD.findall(text)) if text else set() for text in texts]
+        lower = list({word.lower() for word in set().union(*words)})
+        hashes, hits = _hashes(lower), set()
+        if len(known.value) and lower:
+            at = np.searchsorted(known.value, hashes).clip(max=len(known.value) - 1)
+            hits = {lower[i] for i in np.flatnonzero(known.value[at] == hashes)}
+        for text, own in zip(texts, words, strict=True):
+            spans = find_spans(text)
+            if any(word.lower() in hits for word in own):
+                spans = sorted(spans + [(*match.span(), TERM) for match in _outside(text, spans)
+                                        if match.group().lower() in hits],
+                               key=lambda s: (s[0], (*KINDS, TERM).index(s[2])))
+            yield spans
+
+    def spans_of(texts: pd.Series) -> Iterator[list[Span]]:
+        # The words of a few texts at a time take little memory.
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from spans_in(texts.iloc[at:at + TEXTS_AT_ONCE])
+
+    return spans_of
 
 
-def with_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the disclosing terms of each text in column ``name``."""
-    found = terms.select(F.col("text_key").alias(f"{name}_key"), F.col("terms").alias(name))
-    return docs.join(found, F.md5("text") == F.col(f"{name}_key"), "left").drop(f"{name}_key")
+_REPORT = "n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string"
 
 
 def report_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: counts, digest and spans of personal data."""
-    rows = docs.select("doc_id", "text")
-    report = F.pandas_udf(_span_report, _REPORT)("text", "terms").alias("r")
-    return (with_terms(rows, disclosing_terms(rows), "terms").select("doc_id", report)
+    spans_of = _finder(disclosing_terms(docs))
+
+    @F.pandas_udf(_REPORT)
+    def report(texts: pd.Series) -> pd.DataFrame:
+        """Counts by kind, and spans as ``kind:start:end`` without and with terms."""
+        rows = []
+        for found in spans_of(texts):
+            kinds = [kind for _, _, kind in found]
+            shown = [f"{kind}:{start}:{end}" for start, end, kind in found]
+            rows.append((*(kinds.count(k) for k in KINDS),
+                         ",".join(s for s, k in zip(shown, kinds, strict=True) if k != TERM), ",".join(shown)))
+        return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_spans", "spans"])
+
+    return (docs.select("doc_id", report("text").alias("r"))
             .select("doc_id", "r.n_email", "r.n_ip", "r.n_card", "r.n_phone",
                     F.sha2("r.base_spans", 256).alias("base_sha256"), "r.spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and the terms that disclose it masked in ``text``."""
-    name = "_disclosing_terms"
-    while name in docs.columns:
-        name += "_"
-    return (with_terms(docs, disclosing_terms(docs), name)
-            .withColumn("text", F.pandas_udf(_masked, "string")("text", name)).select(*docs.columns))
+    spans_of = _finder(disclosing_terms(docs))
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        """Each text with labels such as ``[EMAIL]`` in place of its spans."""
+        out = []
+        for text, spans in zip(texts, spans_of(texts), strict=True):
+            parts, at = [], 0
+            for start, end, kind in spans:
+                if start >= at:
+                    parts += [text[at:start], f"[{kind.upper()}]"]
+                at = max(at, end)
+            out.append("".join(parts) + text[at:] if parts else text)
+        return pd.Series(out, dtype=object)
+
+    return docs.withColumn("text", masked("text"))

@@ -119,6 +119,14 @@ def test_a_rare_word_beside_an_address_that_occurs_once_is_masked(spark):
     assert all("quagmire" in text for text in masked[1:61])  # copies of one text prove nothing
 
 
+def test_disclosing_words_are_masked_wherever_they_occur(spark):
+    far = f"Ngo Zanzibar {prose(1, 60)} ann@mail.example.org {prose(2, 60)} ZANZIBAR"
+    docs = documents(spark, [far, f"{prose(3, 20)} zanzibar", *(prose(i, 300) for i in range(10, 310))])
+    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").limit(2).collect()]
+    assert masked[0].startswith("[TERM] [TERM] ") and masked[0].endswith(" [TERM]") and "[EMAIL]" in masked[0]
+    assert masked[1] == f"{prose(3, 20)} [TERM]"
+
+
 # ---- near-duplicates ----
 
 def shingled(text):
