@@ -1,13 +1,12 @@
-"""Finding licence texts and notices in documents by patience alignment.
+"""Finding licence texts and notices in documents by alignment.
 
-The alignment anchors on words that occur once in both the text and the
-template, keeps the longest chain of anchors that is in order in both, and
-aligns the gaps between them in the same way.  Coverage is the share of the
-template's words that are aligned.  Edited, reflowed and interrupted copies are
-found, and the words that differ are known.
+The words of a text are aligned with those of a template so that the most are
+equal and in order in both.  Coverage is the share of the template's words that
+are aligned.  Edited, reflowed and interrupted copies are found, and so is every
+copy of several, up to twice as long as the template.
 
-Only the neighbourhood of a template's rarest words is aligned, so a long
-document costs little more than one pass over its words.
+Only the surroundings of a template's rarest words are aligned, of as many words
+as no copy can lack, so a long document costs little more than one pass.
 
 Defined results: null and empty texts have no licences.  Repeated rows get equal
 results.  Of equal coverage, the first template by name comes first.
@@ -16,9 +15,10 @@ results.  Of equal coverage, the first template by name comes first.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column
@@ -57,82 +57,126 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest chain of ``pairs``, sorted by the first item, whose second items rise."""
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int | None] = []
-    for i, (_, b) in enumerate(pairs):
-        pile = bisect_left(tops, b)
-        before.append(piles[pile - 1] if pile else None)
-        tops[pile:pile + 1] = [b]
-        piles[pile:pile + 1] = [i]
-    chain, at = [], piles[-1] if piles else None
-    while at is not None:
-        chain.append(pairs[at])
-        at = before[at]
-    return chain[::-1]
+def _masks(template: list[str]) -> dict[str, int]:
+    """For each word, one bit for each of its places in the template."""
+    masks: dict[str, int] = {}
+    for i, word in enumerate(template):
+        masks[word] = masks.get(word, 0) | 1 << i
+    return masks
 
 
-def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
-    """Pairs of positions with equal words, rising in both lists."""
-    found, gaps = [], [(0, len(text), 0, len(template))]
-    while gaps:
-        a, a_end, b, b_end = gaps.pop()
-        while a < a_end and b < b_end and text[a] == template[b]:
-            found.append((a, b))
-            a, b = a + 1, b + 1
-        while a < a_end and b < b_end and text[a_end - 1] == template[b_end - 1]:
-            a_end, b_end = a_end - 1, b_end - 1
-            found.append((a_end, b_end))
-        if a == a_end or b == b_end:
-            continue
-        once = {w: i for i, w in enumerate(text[a:a_end], a)}
-        many, other = Counter(text[a:a_end]), Counter(template[b:b_end])
-        anchors = _increasing(sorted((once[w], i) for i, w in enumerate(template[b:b_end], b)
-                                     if other[w] == 1 and many.get(w) == 1))
-        if anchors:
-            found += anchors
-            edges = [(a - 1, b - 1), *anchors, (a_end, b_end)]
-            gaps += [(x + 1, x2, y + 1, y2) for (x, y), (x2, y2) in zip(edges, edges[1:], strict=False)]
-    return sorted(found)
+def _rows(text: Iterable[str], masks: dict[str, int], size: int) -> Iterator[int]:
+    """After each word of the text, the template's bits; a zero is a word gained."""
+    full = row = (1 << size) - 1
+    for word in text:
+        if hit := row & masks.get(word, 0):
+            row = (row + hit | row - hit) & full
+        yield row
 
 
-def find_licenses(text: str | None, templates: dict[str, list[str]], min_coverage: float) -> list[dict]:
+def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
+    """The most pairs of positions with equal words that rise in both lists."""
+    rows = list(_rows(text, _masks(template), len(template)))
+    pairs, a, b = [], len(text), len(template)
+    while a and b:
+        if rows[a - 1] >> (b - 1) & 1:
+            b -= 1
+            continue
+        a -= 1
+        if not a or rows[a - 1] >> (b - 1) & 1:
+            b -= 1
+            pairs.append((a, b))
+    return pairs[::-1]
+
+
+class Template:
+    """A licence text, prepared for the search."""
+
+    def __init__(self, name: str, words: list[str], min_coverage: float) -> None:
+        self.name, self.words, self.size = name, words, len(words)
+        self.need = max(1, ceil(min_coverage * self.size - 1e-9))
+        self.counts = Counter(words)
+        self.own = frozenset(words)
+        self.forward, self.backward = _masks(words), _masks(words[::-1])
+
+    def slack(self, present: set[str]) -> int:
+        """How many words a place may still lack, given the words of the text."""
+        return self.size - self.need - sum(self.counts[w] for w in self.own - present)
+
+    def regions(self, words: list[str], slack: int) -> Iterator[tuple[int, int]]:
+        """Parts of the text that hold every place.  A place can't lack all of the
+        chosen words, as together they are more than it may lack."""
+        many, chosen = Counter(w for w in words if w in self.own), set()
+        for word in sorted(many, key=lambda w: (many[w], w)):
+            chosen.add(word)
+            slack -= self.counts[word]
+            if slack < 0:
+                break
+        start = end = 0
+        for at in (i for i, w in enumerate(words) if w in chosen):
+            if at - 2 * self.size > end:
+                yield start, end
+                start = at - 2 * self.size
+            end = min(len(words), at + 2 * self.size)
+        yield start, end
+
+    def gained(self, words: Iterable[str], masks: dict[str, int]) -> Iterator[int]:
+        return (self.size - row.bit_count() for row in _rows(words, masks, self.size))
+
+    def reach(self, words: Iterable[str], masks: dict[str, int]) -> int | None:
+        """How many words it takes to cover enough of the template."""
+        return next((i for i, n in enumerate(self.gained(words, masks), 1) if n >= self.need), None)
+
+    def closest(self, words: Iterable[str], masks: dict[str, int]) -> int:
+        """The number of words at which the gain outweighs the length most."""
+        return max(enumerate(self.gained(words, masks), 1), key=lambda x: (2 * x[1] - x[0], -x[0]))[0]
+
+    def places(self, words: list[str], start: int, stop: int) -> Iterator[dict]:
+        """Every place between ``start`` and ``stop``; places don't overlap."""
+        while taken := self.reach(islice(words, start, stop), self.forward):
+            end = start + taken
+            first = end - self.reach(reversed(words[start:end]), self.backward)
+            if end - first > 2 * self.size:
+                start = first + 1  # too scattered, as is all that starts before
+                continue
+            end = first + self.closest(words[first:min(stop, first + 2 * self.size)], self.forward)
+            low = max(start, end - 2 * self.size)
+            first = end - self.closest(reversed(words[low:end]), self.backward)
+            pairs = align(words[first:end], self.words)
+            yield {"license": self.name, "coverage": len(pairs) / self.size,
+                   "start": first + pairs[0][0], "end": first + pairs[-1][0] + 1}
+            start = end
+
+
+def prepare(templates: dict[str, list[str]], min_coverage: float) -> list[Template]:
+    return [Template(name, words, min_coverage) for name, words in sorted(templates.items()) if words]
+
+
+def search(text: str | None, templates: list[Template]) -> list[dict]:
     """The best place of each template that the text covers well enough."""
     words = _words(text or "")
     present, found = set(words), []
-    for name, template in sorted(templates.items()):
-        own = set(template)
-        # No alignment can cover more words than the text has at all.
-        if sum(w in present for w in template) < min_coverage * len(template):
-            continue
-        counts = Counter(w for w in words if w in own)
-        rare = min(own & present, key=lambda w: (counts[w], w))
-        best, reach = None, -1
-        for at in (i for i, w in enumerate(words) if w == rare):
-            if at < reach:
-                continue  # inside the neighbourhood that was aligned last
-            start, reach = max(0, at - 2 * len(template)), at + len(template)
-            pairs = align(words[start:at + 2 * len(template)], template)
-            coverage = len(pairs) / len(template)
-            spread = pairs[-1][0] - pairs[0][0] + 1 if pairs else 0
-            if coverage >= min_coverage and spread <= 2 * len(template) and (not best or coverage > best["coverage"]):
-                best = {"license": name, "coverage": coverage,
-                        "start": start + pairs[0][0], "end": start + pairs[-1][0] + 1}
-        if best:
-            found.append(best)
+    for template in templates:
+        if len(words) >= template.need and (slack := template.slack(present)) >= 0:
+            places = [p for start, end in template.regions(words, slack) for p in template.places(words, start, end)]
+            found += sorted(places, key=lambda p: -p["coverage"])[:1]
     return sorted(found, key=lambda f: -f["coverage"])
 
 
+def find_licenses(text: str | None, templates: dict[str, list[str]], min_coverage: float) -> list[dict]:
+    """The licences of one text, best first."""
+    return search(text, prepare(templates, min_coverage))
+
+
 def licenses_in(text: Column, templates: dict[str, str] | None = None,
                 min_coverage: float = MIN_COVERAGE) -> Column:
     """Licences of each whole text, with coverage and place in words, best first."""
-    known = {name: _words(words) for name, words in (templates or TEMPLATES).items()}
+    words = {name: _words(words) for name, words in (templates or TEMPLATES).items()}
 
     @F.pandas_udf(FOUND)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = prepare(words, min_coverage)
         for texts in batches:
-            yield pd.Series([find_licenses(t, known, min_coverage) for t in texts], dtype=object)
+            yield pd.Series([search(t, known) for t in texts], dtype=object)
 
     return scan(text)

@@ -275,6 +275,12 @@ def test_edited_licences_are_found():
     assert licenses.find_licenses(None, known, 0.8) == []
 
 
+def test_a_notice_without_its_rarest_word_is_found():
+    known = {"Apache-2.0": licenses._words(licenses.TEMPLATES["Apache-2.0"])}
+    text = f"{prose(1, 40)} Licensed under the Apache License, Version 2 {prose(2, 40)} 0 {prose(3, 40)}"
+    assert [(f["start"], f["end"]) for f in licenses.find_licenses(text, known, 0.8)] == [(40, 47)]
+
+
 def test_alignment_is_a_rising_match():
     pick = random.Random(3)
     for _ in range(200):
