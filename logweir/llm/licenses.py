@@ -153,13 +153,13 @@ def prepare(templates: dict[str, list[str]], min_coverage: float) -> list[Templa
 
 
 def search(text: str | None, templates: list[Template]) -> list[dict]:
-    """The best place of each template that the text covers well enough."""
+    """Every place of each template that the text covers well enough."""
     words = _words(text or "")
     present, found = set(words), []
     for template in templates:
         if len(words) >= template.need and (slack := template.slack(present)) >= 0:
-            places = [p for start, end in template.regions(words, slack) for p in template.places(words, start, end)]
-            found += sorted(places, key=lambda p: -p["coverage"])[:1]
+            for start, end in template.regions(words, slack):
+                found += template.places(words, start, end)
     return sorted(found, key=lambda f: -f["coverage"])
 
 

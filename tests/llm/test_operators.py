@@ -281,6 +281,14 @@ def test_a_notice_without_its_rarest_word_is_found():
     assert [(f["start"], f["end"]) for f in licenses.find_licenses(text, known, 0.8)] == [(40, 47)]
 
 
+def test_every_copy_of_a_notice_is_found():
+    known = {"MIT": licenses._words(licenses.TEMPLATES["MIT"])}
+    twice = "Released under the MIT License.\n" * 2
+    text = f"{prose(1, 30)} {twice} {prose(2, 30)} {twice}"
+    assert [(f["start"], f["end"]) for f in licenses.find_licenses(text, known, 0.8)] == [
+        (30, 35), (35, 40), (70, 75), (75, 80)]
+
+
 def test_alignment_is_a_rising_match():
     pick = random.Random(3)
     for _ in range(200):
