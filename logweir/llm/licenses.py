@@ -9,14 +9,17 @@ Only the surroundings of a template's rarest words are aligned, of as many words
 as no copy can lack, so a long document costs little more than one pass.
 
 Defined results: null and empty texts have no licences.  Repeated rows get equal
-results.  Of equal coverage, the first template by name comes first.
+results.  Where several templates fit one place, the closest is returned.  Of equal
+coverage, the first place comes first.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
 from itertools import islice
 from math import ceil
 
@@ -50,6 +53,63 @@ TEMPLATES = {
         documentation and/or other materials provided with the distribution.""",
 }
 
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+    TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+    AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+    TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+    SOFTWARE."""
+_ISC_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+    INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+    SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+    PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+    OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD_3 = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+_GNU_HEADER = """This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU
+    {name} General Public License as published by the Free Software Foundation, either version {version} of the License,
+    or (at your option) any later version. This {what} is distributed in the hope that it will be useful, but WITHOUT
+    ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+    {name} General Public License for more details."""
+
+# Licences often stand without their disclaimer, so the beginnings above stay.
+for _name, _rest in {"MIT": _AS_IS, "ISC": _ISC_AS_IS, "BSD-2-Clause": _BSD_AS_IS}.items():
+    TEMPLATES[f"{_name} (with disclaimer)"] = TEMPLATES[f"{_name} (full text)"] + " " + _rest
+TEMPLATES["BSD-3-Clause (full text)"] = f"{TEMPLATES['BSD-2-Clause (full text)']} {_BSD_3}"
+TEMPLATES["BSD-3-Clause (with disclaimer)"] = f"{TEMPLATES['BSD-3-Clause (full text)']} {_BSD_AS_IS}"
+for _code, _name, _version in (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"),
+                               ("AGPL", "Affero", "3")):
+    TEMPLATES[f"{_code}-{_version} (header)"] = _GNU_HEADER.format(
+        what="library" if _name == "Lesser" else "program", name=_name, version=_version)
+TEMPLATES["Apache-2.0 (header)"] = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+    file except in compliance with the License. You may obtain a copy of the License at
+    http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+    distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+    either express or implied. See the License for the specific language governing permissions and limitations under
+    the License."""
+TEMPLATES["MPL-2.0 (header)"] = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
+    a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+for _code, _name in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+                     "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    for _key, _notice in ((f"CC-{_code}", f"Licensed under CC {_code} 4.0"), (
+            f"CC-{_code} (by name)",
+            f"Licensed under the Creative Commons Attribution{_name} 4.0 International License")):
+        if _notice not in TEMPLATES.values():
+            TEMPLATES[_key if _key not in TEMPLATES else f"{_key} (by code)"] = _notice
+
+
+def whole_texts() -> dict[str, str]:
+    """The long licences, as published, from the files beside this module."""
+    return {f"{file.name.removesuffix('.txt')} (full text)": file.read_text("utf-8")
+            for file in files("logweir.llm").joinpath("license_texts").iterdir()}
+
+
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -153,14 +213,25 @@ def prepare(templates: dict[str, list[str]], min_coverage: float) -> list[Templa
 
 
 def search(text: str | None, templates: list[Template]) -> list[dict]:
-    """Every place of each template that the text covers well enough."""
+    """Every place that covers a template well enough, with the closest template."""
     words = _words(text or "")
     present, found = set(words), []
     for template in templates:
         if len(words) >= template.need and (slack := template.slack(present)) >= 0:
             for start, end in template.regions(words, slack):
-                found += template.places(words, start, end)
-    return sorted(found, key=lambda f: -f["coverage"])
+                found += [(place, template.size) for place in template.places(words, start, end)]
+
+    def distance(place: dict, size: int) -> float:
+        """Words that differ, less those that are equal."""
+        return size + place["end"] - place["start"] - 3 * place["coverage"] * size
+
+    kept, taken = [], []
+    for place, _ in sorted(found, key=lambda f: distance(*f)):
+        at = bisect_left(taken, (place["end"],))
+        if not at or taken[at - 1][1] <= place["start"]:
+            taken.insert(at, (place["start"], place["end"]))
+            kept.append(place)
+    return sorted(kept, key=lambda f: (-f["coverage"], f["start"]))
 
 
 def find_licenses(text: str | None, templates: dict[str, list[str]], min_coverage: float) -> list[dict]:
@@ -171,7 +242,7 @@ def find_licenses(text: str | None, templates: dict[str, list[str]], min_coverag
 def licenses_in(text: Column, templates: dict[str, str] | None = None,
                 min_coverage: float = MIN_COVERAGE) -> Column:
     """Licences of each whole text, with coverage and place in words, best first."""
-    words = {name: _words(words) for name, words in (templates or TEMPLATES).items()}
+    words = {name: _words(words) for name, words in (templates or TEMPLATES | whole_texts()).items()}
 
     @F.pandas_udf(FOUND)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -289,6 +289,14 @@ def test_every_copy_of_a_notice_is_found():
         (30, 35), (35, 40), (70, 75), (75, 80)]
 
 
+def test_the_closest_licence_is_reported():
+    texts = licenses.TEMPLATES | licenses.whole_texts()
+    known = {name: licenses._words(text) for name, text in texts.items()}
+    for name, text in {**texts, "CC-BY (by code)": "Licensed under CC BY 4.0"}.items():
+        found = licenses.find_licenses(f"{prose(1, 30)} {text} {prose(2, 30)}", known, 0.8)
+        assert [(f["license"], f["start"]) for f in found] == [(name, 30)], name
+
+
 def test_alignment_is_a_rising_match():
     pick = random.Random(3)
     for _ in range(200):
