@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.fence import evaluate_once
 from logweir.llm.components import connected_components
 
 # verdict, host, path prefix
@@ -65,13 +66,55 @@ def address(url: Column) -> Column:
         .otherwise(F.lit(""))))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` parts followed."""
+    parts = F.split(path, "/")
+    ended = F.when(F.element_at(parts, -1).isin(".", ".."), F.lit("/")).otherwise(F.lit(""))
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == ".", done)
+        .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(part)))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(F.size(kept) > 0, ended).otherwise(F.lit("")))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """``target`` as an absolute URL, read from the page ``base``; null if it has no host."""
+    scheme = F.regexp_extract(base, r"^([^:/?#]+:)//", 1)
+    site = F.regexp_extract(base, r"^([^:/?#]+://[^/?#]*)", 1)
+    page = path_of(base)
+    own_path = F.regexp_extract(target, r"^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    folder = F.when(page == "", F.lit("/")).otherwise(F.regexp_extract(page, r"^(.*/)", 1))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("#"), base)
+            .when(target.startswith("?"), F.concat(site, page, target))
+            .when(target.startswith("/"), F.concat(site, _without_dots(own_path), rest))
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, own_path)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` of the absolute canonical links and refresh redirects in ``html``."""
+    """``(url, target)`` of the canonical links and refresh redirects in ``html``.
+
+    Relative targets are read from the page's own address, or from the one that
+    its ``base`` element names.
+    """
+    named = r"""(?is)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
     canonical = r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)"""
-    targets = F.array(*(F.regexp_extract("html", p, 1) for p in (canonical, refresh)))
-    return (pages.select("url", F.explode(targets).alias("target"))
-            .where(F.instr("target", "://") > 0))
+
+    def found(pattern: str) -> Column:
+        return F.regexp_replace(F.regexp_extract("html", pattern, 1), "(?i)&(amp|#38|#x26);", "&")
+
+    # Pages without links are dropped before any address is worked out.
+    links = (pages.select("url", evaluate_once(found(named)).alias("named"),
+                          F.explode(F.array(found(canonical), found(refresh))).alias("found"))
+             .where(F.col("found") != ""))
+    base = F.coalesce(resolved(F.col("named"), F.col("url")), F.col("url"))
+    return (links.withColumn("base", evaluate_once(base))
+            .select("url", evaluate_once(resolved(F.col("found"), F.col("base"))).alias("target"))
+            .where(F.col("target").isNotNull()))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules=None) -> DataFrame:

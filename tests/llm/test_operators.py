@@ -328,6 +328,20 @@ def test_links_are_read_from_pages(spark):
     assert sorted(r.target for r in urls.page_links(pages).collect()) == ["http://b.example.net/y", "https://a.example.net/x"]
 
 
+def test_relative_links_are_read_from_their_page(spark):
+    cases = [("/de/1", "http://a.example.net/de/1"), ("//b.example.net/x?a=1&amp;b=2", "http://b.example.net/x?a=1&b=2"),
+             ("y?q", "http://a.example.net/p/y?q"), ("../../z/./w", "http://a.example.net/z/w"),
+             ("?page=2", "http://a.example.net/p/x?page=2"), ("mailto:someone", None),
+             ("https://c.example.net/&AMP;", "https://c.example.net/&"), ("..", "http://a.example.net/")]
+    for form in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        pages = spark.createDataFrame([("http://a.example.net/p/x?old#top", form.format(t)) for t, _ in cases],
+                                      "url string, html string")
+        assert [r.target for r in urls.page_links(pages).collect()] == [u for _, u in cases if u]
+    based = spark.createDataFrame([("http://a.example.net", '<base href="/q/"><link rel=canonical href=r>')],
+                                  "url string, html string")
+    assert urls.page_links(based).first().target == "http://a.example.net/q/r"
+
+
 # ---- vectors ----
 
 def test_nearest_vectors_have_high_recall(spark, monkeypatch):
