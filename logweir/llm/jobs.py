@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import ann, bpe, langid, licenses, neardup, packing, pii, quality, urls, warc
+from logweir.llm import ann, bpe, filter_audit, langid, licenses, neardup, packing, pii, quality, urls, warc
 from logweir.session import prepare_session
 from logweir.sources.tables import table_path
 
@@ -73,3 +73,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source, in each of their 120 orders."""
+    counts = filter_audit.failure_counts(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return filter_audit.audit_filters(counts, "ABCDE", ["good", "toxic"])
