@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import ann, bpe, filter_audit, langid, licenses, neardup, packing, pii, quality, urls, warc
+from logweir.llm import (ann, bpe, contamination, filter_audit, langid, licenses, neardup, packing, pii,
+                         quality, urls, warc)
 from logweir.session import prepare_session
 from logweir.sources.tables import table_path
 
@@ -79,3 +80,11 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five filters remove from each source, in each of their 120 orders."""
     counts = filter_audit.failure_counts(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
     return filter_audit.audit_filters(counts, "ABCDE", ["good", "toxic"])
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document stands in a benchmark, and in which of its items."""
+    found = contamination.find_contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

@@ -38,12 +38,12 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
 _POWERS, _INVERSES = _powers(_BASE, 1 << 16), _powers(_BASE_INVERSE, 1 << 16)
 
 
-def _word_hashes(data: bytes) -> np.ndarray:
+def _hashes_in(data: bytes, breaks: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from differences of one running sum."""
     letters = np.frombuffer(data, np.uint8)
     if not len(letters):
         return np.zeros(0, np.uint64)
-    edges = np.diff(np.concatenate([[True], _SPACE[letters], [True]]).astype(np.int8))
+    edges = np.diff(np.concatenate([[True], breaks[letters], [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     size = len(letters)
     powers, inverses = ((_POWERS, _INVERSES) if size <= len(_POWERS)
@@ -53,28 +53,34 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return _mixed((total[ends] - total[starts]) * inverses[starts])
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted hashes of the distinct five-word shingles of a whole text.
-
-    A-Z is lower-cased, and words are separated by ASCII white space.  A text of
-    fewer words has one shingle, all of it; one without words has none.
-    """
-    data = (text or "").encode().lower()
+def word_hashes(data: bytes, breaks: np.ndarray = _SPACE) -> np.ndarray:
+    """A hash of each word in ``data``; ``breaks`` tells for each byte if it separates words."""
     parts, at = [], 0
     while at < len(data):  # long texts are hashed in slices that end between words
         end = at + SLICE_BYTES
-        while end < len(data) and not _SPACE[data[end]]:
+        while end < len(data) and not breaks[data[end]]:
             end += 1
-        parts.append(_word_hashes(data[at:end]))
+        parts.append(_hashes_in(data[at:end], breaks))
         at = end
-    words = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    if not len(words):
-        return words
-    width = min(WORDS, len(words))
-    found = np.full(len(words) - width + 1, width, np.uint64)
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def shingle_hashes(words: np.ndarray, width: int = WORDS) -> np.ndarray:
+    """A hash of every ``width`` consecutive words, given the hashes of the words."""
+    found = np.full(max(len(words) - width + 1, 0), width, np.uint64)
     for i in range(width):
-        found += words[i:len(words) - width + 1 + i] * _PLACE[i]
-    return np.unique(_mixed(found))
+        found += words[i:i + len(found)] * _PLACE[i]
+    return _mixed(found)
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """Sorted hashes of the distinct five-word shingles of a whole text.
+
+    A-Z is lower-cased, and words are separated by ASCII white space.  A text of
+    fewer words has one shingle, all of it; one without words has none.
+    """
+    words = word_hashes((text or "").encode().lower())
+    return np.unique(shingle_hashes(words, min(WORDS, len(words)))) if len(words) else words
 
 
 def registers_of(shingles: np.ndarray) -> np.ndarray:
