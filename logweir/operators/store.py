@@ -33,6 +33,13 @@ def _folded_keys(rows: DataFrame) -> DataFrame:
     return rows.select(fold("event_key").alias("_k")).where(F.col("_k").isNotNull())
 
 
+def stored_among(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored rows whose key is among ``records``.  The keys of a small delivery go to the
+    tasks that read the stored table, whose rows then need no shuffle."""
+    keys = _folded_keys(records).distinct()
+    return stored.select("event_key").join(keys, fold("event_key") == F.col("_k"), "left_semi")
+
+
 def key_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per folded key seen in ``records``: whether it is already
     stored, the first delivery batch carrying it, and its earliest delivery."""

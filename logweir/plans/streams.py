@@ -17,7 +17,7 @@ from logweir.plans.admission import ACCEPTED_SCHEMA, REJECT_SCHEMA
 from logweir.plans.common import landed, latest_enqueue_time, table
 from logweir.session import work_dir
 from logweir.sources import files
-from logweir.sources.stored import merge_files, read_store, run_key
+from logweir.sources.stored import read_store, run_key
 from logweir.sources.tables import table_path
 from logweir.streaming import admission as SA
 from logweir.streaming import ingest as SI
@@ -89,6 +89,8 @@ def backfill_then_stream(spark: SparkSession, base_dir: str, cutover: dt.datetim
                          overlap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Envelopes before ``cutover`` stored by a batch run, and those after it, with an
     ``overlap``, by a stream into the same table; returns the rows of both."""
+    if overlap < dt.timedelta(0):
+        raise ValueError("overlap must not be negative: events between the two parts would be lost")
     root = work_dir(spark, "backfill", fresh=True)
     targets = I.IngestTargets.under(root, indexed=True)
     logs = table(spark, base_dir, "event_logs")
@@ -97,8 +99,9 @@ def backfill_then_stream(spark: SparkSession, base_dir: str, cutover: dt.datetim
     recent = (spark.readStream.schema(schemas.ENVELOPES).parquet(table_path(base_dir, "envelopes*"))
               .where(F.col("enqueued_at") >= F.lit(cutover - overlap)))
     SI.start_ingest_stream(spark, recent, logs, targets, f"{root}/checkpoint").awaitTermination()
-    merge_files(spark, targets.store)
-    return read_store(spark, targets.store)
+    # A stream leaves many small files; the new version has few.
+    path = files.write_new_version(read_store(spark, targets.store), f"{root}/compacted")
+    return spark.read.schema(schemas.EVENT_LOGS).parquet(path)
 
 
 def live_throughput(spark: SparkSession, base_dir: str) -> DataFrame:

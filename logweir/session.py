@@ -7,9 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Keys that are looked up one by one in Parquet files; more are joined.
+PROBED_KEYS = 1000
+
 # Settings every job needs.  Times are reported in UTC; JSON bodies with a
-# repeated key keep the last value, as the producers' JSON readers do.
+# repeated key keep the last value, as the producers' JSON readers do.  Lists of
+# keys reach Parquet as single values, which its Bloom filters can answer.
 REQUIRED_CONF = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PROBED_KEYS),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

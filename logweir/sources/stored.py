@@ -1,12 +1,10 @@
 """The stored table on disk, shared by batch runs and streams.
 
     <path>/run=<key>/created_date=<date>/    the rows that one run appended
-    <path>/merges/run=<key>/                 the runs that a merged one replaces
 
-A run counts once its success marker is written, so a broken-off write leaves no
-rows behind, and repeating a run replaces it.  Merging small files writes their
-rows to a new run and then lists the runs that it replaces.  Old folders stay
-until the table's owner deletes them.
+``run`` and ``created_date`` are plain partition columns.  Repeating a run, as a
+replayed micro-batch does, overwrites its folder.  A write that broke off may leave
+some of a run's rows; they hold keys like all others, so later runs add only the rest.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir import schemas
@@ -22,7 +21,6 @@ from logweir.functions import epoch_date
 
 STORE_SCHEMA = T.StructType(schemas.EVENT_LOGS.fields + [
     T.StructField("run", T.StringType()), T.StructField("created_date", T.DateType())])
-MERGED = "merged-"
 
 
 def new_run_name() -> str:
@@ -45,54 +43,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def finished_runs(spark: SparkSession, path: str) -> dict[str, int]:
-    """Keys of the runs written in full under ``path``, with the time they finished."""
-    fs, markers = _file_system(spark, f"{path}/run=*/_SUCCESS")
-    return {m.getPath().getParent().getName().removeprefix("run="): m.getModificationTime()
-            for m in fs.globStatus(markers) or []}
+def written_runs(spark: SparkSession, path: str) -> dict[str, int]:
+    """Keys of the runs under ``path``, with the time they finished (0 if they broke off)."""
+    fs, folders = _file_system(spark, f"{path}/run=*")
+    runs = {f.getPath().getName(): 0 for f in fs.globStatus(folders) or []}
+    _, markers = _file_system(spark, f"{path}/run=*/_SUCCESS")
+    runs |= {m.getPath().getParent().getName(): m.getModificationTime() for m in fs.globStatus(markers) or []}
+    return {name.removeprefix("run="): finished for name, finished in runs.items()}
 
 
-def current_runs(spark: SparkSession, path: str) -> list[str]:
-    """The runs that make up the table now."""
-    merges = finished_runs(spark, f"{path}/merges")
-    replaced = set()
-    if merges:
-        lists = spark.read.schema("replaced string").parquet(*(f"{path}/merges/run={m}" for m in merges))
-        replaced = {row.replaced for row in lists.toLocalIterator()}
-    return sorted(r for r in finished_runs(spark, path)
-                  if r not in replaced and (r in merges or not r.startswith(MERGED)))
-
-
-def read_runs_of_store(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
-    """The rows of some runs, with ``run`` and ``created_date``."""
-    if not runs:
+def read_runs_of_store(spark: SparkSession, path: str) -> DataFrame:
+    """All appended rows, with ``run`` and ``created_date``."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], STORE_SCHEMA)
-    return (spark.read.schema(STORE_SCHEMA).option("basePath", path)
-            .parquet(*(f"{path}/run={r}" for r in runs)))
+    return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, without: str | None = None) -> DataFrame:
     """All appended rows, but for those of the run ``without``."""
-    runs = [r for r in current_runs(spark, path) if r != without]
-    return read_runs_of_store(spark, path, runs).select(*schemas.STORED_COLUMNS)
+    rows = read_runs_of_store(spark, path)
+    return (rows.where(F.col("run") != without) if without else rows).select(*schemas.STORED_COLUMNS)
 
 
 def write_store(rows: DataFrame, path: str, run: str) -> None:
     """Append ``rows`` as one run.  The tasks that hold the rows write them."""
     (rows.withColumn("created_date", epoch_date("created_at")).write.mode("overwrite")
      .partitionBy("created_date").parquet(f"{path}/run={run}"))
-
-
-def merge_files(spark: SparkSession, path: str) -> None:
-    """Rewrite the table's runs as one with fewer, larger files.
-
-    A scan task reads many small files, and writes one for each date.  Run this
-    while no stream is writing a micro-batch.
-    """
-    runs = current_runs(spark, path)
-    if len(runs) < 2:
-        return
-    key = MERGED + run_key()
-    write_store(read_runs_of_store(spark, path, runs).select(*schemas.STORED_COLUMNS), path, key)
-    (spark.createDataFrame([(r,) for r in runs], "replaced string").coalesce(1)
-     .write.parquet(f"{path}/merges/run={key}"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweir import schemas
@@ -12,7 +13,7 @@ from logweir.operators import decode as D
 from logweir.operators import delivery as V
 from logweir.operators import ingest as I
 from logweir.plans import reports, store, streams
-from logweir.sources.stored import current_runs, finished_runs, merge_files, read_store
+from logweir.sources.stored import read_store, written_runs
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -61,25 +62,50 @@ def test_a_run_that_was_not_indexed_is_found_again(spark, tmp_path, monkeypatch)
     with monkeypatch.context() as broken:
         broken.setattr(key_index, "add_run", lambda *_: None)  # as if the run had stopped here
         stored = I.ingest(env, logs, NOW, targets).count()
-    assert stored > 0 and set(finished_runs(spark, targets.keys)) == {key_index.BASE_RUN}
+    assert stored > 0 and set(written_runs(spark, targets.keys)) == {key_index.BASE_RUN}
     assert I.ingest(env, logs, NOW, targets).count() == 0
     assert read_store(spark, targets.store).count() == stored
 
 
-def test_merging_files_changes_no_row(spark, tmp_path):
+def _rows_scanned(df):
+    """Runs ``df`` and counts the rows that its scan took from the files."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_a_small_delivery_reads_few_row_groups_of_the_index(spark, tmp_path, monkeypatch):
+    env, logs = _tables(spark, "sf0.01")
+    monkeypatch.setattr(key_index, "ROW_GROUP_BYTES", 16384)
+    path = str(tmp_path / "keys")
+    key_index.add_run(logs, path, key_index.BASE_RUN)
+    entries = key_index.read_index(spark, path)
+    known = logs.where("event_key IS NOT NULL").orderBy("row_id").select("event_key").limit(2)
+    unknown = spark.range(5).select(F.concat(F.lit("not stored "), "id").alias("event_key"))
+    found = key_index.entries_for(known.union(unknown), path)
+    assert sorted(r[0] for r in found.select(fold("event_key")).collect()) == sorted(
+        r[0] for r in known.select(fold("event_key")).collect())
+    assert _rows_scanned(found) < entries.count() / 4
+    assert _rows_scanned(key_index.entries_for(unknown, path)) < entries.count() / 20
+
+    # More keys than are looked up one by one are joined, with the same result.
+    monkeypatch.setattr(key_index, "PROBED_KEYS", 3)
+    assert _entries(key_index.entries_for(known.union(unknown), path)) == _entries(found)
+
+
+def test_a_broken_off_run_is_completed_by_the_next(spark, tmp_path):
     env, logs = _tables(spark)
-    targets = I.IngestTargets.under(str(tmp_path / "t"))
-    for part in range(3):
-        I.ingest(env.where(F.col("batch_id") % 3 == part), logs, NOW, targets)
-    before = sorted(map(tuple, read_store(spark, targets.store).select("row_id", "event_key", "message").collect()))
-    merge_files(spark, targets.store)
-    after = read_store(spark, targets.store)
-    assert len(current_runs(spark, targets.store)) == 1
-    assert before == sorted(map(tuple, after.select("row_id", "event_key", "message").collect()))
-    assert I.ingest(env, logs, NOW, targets).count() == 0
-    # A merge that broke off before it named the runs it replaces doesn't count.
-    (tmp_path / "t/store/merges").rename(tmp_path / "unnamed")
-    assert read_store(spark, targets.store).count() == len(before)
+    targets = I.IngestTargets.under(str(tmp_path / "t"), indexed=True)
+    stored = I.ingest(env, logs, NOW, targets).count()
+    run = next(iter(written_runs(spark, targets.store)))
+    folder = tmp_path / "t/store" / f"run={run}"
+    half = read_store(spark, targets.store).where("row_id % 2 = 0").cache()
+    kept = half.count()
+    half.write.mode("overwrite").parquet(f"{folder}/created_date=2026-03-01")
+    (folder / "_SUCCESS").unlink()
+    (tmp_path / "t/keys" / f"run={run}").rename(tmp_path / "never-indexed")
+    assert 0 < kept < stored and I.ingest(env, logs, NOW, targets).count() == stored - kept
+    assert read_store(spark, targets.store).select(fold("event_key")).distinct().count() == stored
 
 
 def test_backfill_and_stream_store_each_key_once(spark, tmp_path):
@@ -90,6 +116,8 @@ def test_backfill_and_stream_store_each_key_once(spark, tmp_path):
     keys = [sorted(r[0] for r in df.select(fold("event_key")).collect()) for df in (got, want)]
     assert keys[0] == keys[1] and got.select("row_id").distinct().count() == len(keys[0])
     assert got.select("created_at").distinct().count() == 2  # both ways stored some
+    with pytest.raises(ValueError):
+        streams.backfill_then_stream(spark, sf_dir("sf0.001"), overlap=dt.timedelta(seconds=-1))
 
 
 def test_daily_summary_equals_one_built_anew(spark, tmp_path):
