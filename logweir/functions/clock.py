@@ -9,8 +9,9 @@ on epoch microseconds, so they do not depend on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -68,3 +69,23 @@ def bucket_start(ts, seconds: int, origin_seconds: int = 0) -> Column:
 def epoch_date(ts) -> Column:
     """UTC calendar date of ``ts``, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def on_days(column: str, rows: DataFrame) -> Column:
+    """Whether the time in ``column`` falls on a UTC day on which ``rows`` have one.
+
+    Stretches of days become ranges of time, which reach the scan of a Parquet table.
+    """
+    days = sorted(r[0] for r in rows.select(epoch_date(column)).distinct().collect() if r[0] is not None)
+    stretches = []
+    for day in days:
+        if stretches and stretches[-1][1] == day:
+            stretches[-1][1] = day + dt.timedelta(days=1)
+        else:
+            stretches.append([day, day + dt.timedelta(days=1)])
+
+    def midnight(day: dt.date) -> Column:
+        return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+    return reduce(Column.__or__, ((F.col(column) >= midnight(a)) & (F.col(column) < midnight(b)) for a, b in stretches),
+                  F.lit(False))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions import epoch_date, fold
+from logweir.functions import epoch_date, fold, on_days
 
 SUMMARY_SCHEMA = ("event_date date, source string, level string, rows long, partition_keys long, "
                   "first_stored timestamp, last_stored timestamp")
@@ -32,8 +32,7 @@ def update_summary(stored: DataFrame, added: DataFrame, path: str) -> None:
     Only days with added rows are summarised anew and replaced.  Late events change
     their own, older day.
     """
-    days = added.select(epoch_date("event_time").alias("_day")).distinct()
-    changed = stored.join(days, epoch_date("event_time") == F.col("_day"), "left_semi")
+    changed = stored.where(on_days("event_time", added))
     (daily_summary(changed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 

@@ -20,6 +20,7 @@ from logweir.sources import files
 from logweir.sources.stored import read_store, run_key
 from logweir.sources.tables import table_path
 from logweir.streaming import admission as SA
+from logweir.streaming import batches as B
 from logweir.streaming import ingest as SI
 from logweir.streaming import monitor as M
 from logweir.streaming import sinks
@@ -104,6 +105,17 @@ def backfill_then_stream(spark: SparkSession, base_dir: str, cutover: dt.datetim
     return spark.read.schema(schemas.EVENT_LOGS).parquet(path)
 
 
+def live_send_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests read as a stream and collected into each producer's send batches;
+    returns the batches, those still open at the end included."""
+    root = work_dir(spark, "send-batches", fresh=True)
+    requests = SA.read_request_stream(spark, table_path(base_dir, "requests*"))
+    B.stop_when_idle(B.start_batch_stream(requests, f"{root}/batches", f"{root}/checkpoint"))
+    return B.read_batches(spark, f"{root}/batches", f"{root}/checkpoint", ended=True).select(
+        "producer_id", "tick_start", "batch_no", "correlation_id", F.size("request_ids").cast("long").alias("events"),
+        "closed_by")
+
+
 def live_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelopes per 10-second enqueue window, maintained on the stream."""
     root = work_dir(spark, "live-throughput", fresh=True)

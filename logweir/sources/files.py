@@ -67,10 +67,11 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def write_new_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its path."""
+def write_new_version(df: DataFrame, root: str, **options) -> str:
+    """Write ``df`` as the next version of the table at ``root``, with Parquet writer
+    ``options``; returns its path."""
     spark = df.sparkSession
     versions = list_versions(spark, root)
     path = f"{root.rstrip('/')}/v={versions[-1] + 1 if versions else 1}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return path
