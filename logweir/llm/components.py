@@ -1,7 +1,9 @@
 """Connected components by distributed label propagation.
 
-Every round gives each node the smallest label among its neighbours and then
-follows that label once more (pointer jumping), so long chains halve.  All
+Every round finds the smallest label near each node and gives it to the node and to
+the node that it was labelled by.  So whole trees of labels join at once, and then
+each label is followed once more, which halves the trees.  Chains of any order end after
+a number of rounds that grows with the logarithm of their length.  All
 work is joins and grouped minima, which combine within each task, so a node
 with very many neighbours doesn't gather them in one place.
 """
@@ -32,16 +34,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = stored(known.select("a", "b").union(known.select(F.col("b"), F.col("a"))).distinct())
-    labels = stored(both.groupBy(F.col("a").alias("node"))
-                    .agg(F.least(F.min("b"), F.first("a")).alias("component")))
+
+    def with_next(labels: DataFrame) -> DataFrame:
+        """``node, up, over``: each node's label and its label's label."""
+        return stored(labels.join(labels.select(F.col("node").alias("up"), F.col("up").alias("over")), "up")
+                      .select("node", "up", "over"))
+
+    def state(labels: DataFrame) -> int:
+        return labels.agg(F.bit_xor(F.xxhash64("node", "over"))).first()[0]
+
+    labels = with_next(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("up")))
+    before = state(labels)
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        lower = labels.join(near, "node").select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        further = labels.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        moved = stored(lower.join(further, "via").select(
-            "node", "old", F.least("via", "next").alias("component")))
-        if moved.where(F.col("old") != F.col("component")).isEmpty():
-            return labels
-        labels = moved.select("node", "component")
+        near = (both.join(labels.select(F.col("node").alias("b"), "over"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("over").alias("near")))
+        lowered = labels.join(near, "node").select("node", "up", F.least("over", "near").alias("low"))
+        labels = with_next(stored(lowered.select("node", "low").union(lowered.select("up", "low"))
+                                  .groupBy("node").agg(F.min("low").alias("up"))))
+        after = state(labels)
+        if after == before:
+            return labels.select("node", F.col("over").alias("component"))
+        before = after

@@ -47,10 +47,12 @@ def fit_dictionaries(labelled: DataFrame, pieces: int = 256,
     rows = (labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
             .select("lang", "text", F.xxhash64("doc_id").alias("pick"))
             .withColumn("slot", F.pmod("pick", F.lit(pieces))))
+    # An excerpt begins anywhere, as many texts open with a header.
+    start = (1 + F.pmod(F.xxhash64("pick"), F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1)).cast("int")
     # The ids come first, so that the texts of all other rows are never moved.
     picks = rows.groupBy("lang", "slot").agg(F.min("pick").alias("pick"))
     sample = (rows.join(F.broadcast(picks), ["lang", "slot", "pick"])
-              .groupBy("lang", "slot").agg(F.min(F.substring("text", 1, piece_chars)).alias("text"))
+              .groupBy("lang", "slot").agg(F.min(F.substring("text", start, F.lit(piece_chars))).alias("text"))
               .orderBy("lang", "slot"))
     texts: dict[str, list[str]] = {}
     for row in sample.toLocalIterator():
@@ -71,8 +73,9 @@ def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdComp
 
 
 def _classify(text: str | None, compressors: dict) -> tuple[str, float, float]:
-    data = _words_only(text or "").encode()
-    if not data or not compressors:
+    words = _words_only(text or "")
+    data = words.encode()
+    if not compressors or not any(map(str.isalpha, words)):
         return UNDETERMINED, 0.0, 0.0
     blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in compressors.items())

@@ -221,6 +221,6 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                                         F.when(alone, F.col("text_hash")).alias("own_group"))
             .agg(F.min("text_hash").alias("stay_hash")).select("stay_id", "stay_hash"))
     rows = docs.alias("rows").join(
-        stay, F.col("rows.doc_id").eqNullSafe(F.col("stay_id"))
-        & (F.xxhash64("rows.text") == F.col("stay_hash")), "left_semi")
+        stay.alias("stay"), F.col("rows.doc_id").eqNullSafe(F.col("stay.stay_id"))
+        & (F.xxhash64("rows.text") == F.col("stay.stay_hash")), "left_semi")
     return rows.dropDuplicates(["doc_id", "text"])

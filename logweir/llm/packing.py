@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logweir.session import work_dir
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 1_000_000
+CACHED_BYTES, ENTRY_BYTES = 256 << 20, 200
 
 _STOPS = ".,;:!?"
 
@@ -119,6 +119,7 @@ class WordCodes:
         self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
+        self._size = 0
 
     def _encode(self, words: list[str]) -> None:
         # Words of letters end with exactly one word-end token, so many can be
@@ -137,16 +138,24 @@ class WordCodes:
         for word, code in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self._known[word] = np.array(code.ids, "<u4").tobytes()
 
+    def _ends_in_letter(self, word: str) -> bool:
+        """Whether a stop behind ``word`` stands apart.  Lower-casing may add a mark that joins it."""
+        last = word[-1:]
+        return last.isalnum() and (last.isascii() or self._tokenizer.normalizer.normalize_str(last)[-1:].isalnum())
+
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
         words = text.replace("\n", " ").split(" ")
-        if len(self._known) > CACHED_WORDS:
+        if self._size > CACHED_BYTES:
             self._known.clear()
+            self._size = 0
         if new := set(words).difference(self._known):
-            stems = {w: s for w in new if (s := w.rstrip(_STOPS)) != w and s[-1:].isalnum()}
+            stems = {w: s for w in new if (s := w.rstrip(_STOPS)) != w and self._ends_in_letter(s)}
             parts = {p for w in new for p in ((stems[w], w[len(stems[w]):]) if w in stems else (w,))}
             self._encode(list(parts.difference(self._known)))
             self._known.update((w, self._known[s] + self._known[w[len(s):]]) for w, s in stems.items())
+            # A word takes up to four bytes a letter, and its ids about as much.
+            self._size += sum(ENTRY_BYTES + 8 * len(w) for w in new)
         return b"".join(map(self._known.__getitem__, words))
 
 

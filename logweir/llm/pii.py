@@ -10,9 +10,13 @@ in ``e`` that ``t`` reveals, PMI(e; t) / IC(e):
 
 The estimate of how often ``e`` comes with ``t`` is smoothed by one more
 document that has ``t`` and is like the corpus as a whole.  So terms of values
-that occur only once are scored too.  Terms at or above the threshold are masked
-wherever they occur, in texts without the value too.  Equal texts count once, so copies prove
-nothing.
+that occur only once are scored too.  Terms at or above the threshold are masked in
+texts that hold personal data.
+
+A rare word of one text with an address says little about other texts.  So a term is
+masked in texts without personal data only if the corpus supports it: if the lower bound
+of a confidence interval for the share of its texts that hold the value is high enough.
+Equal texts count once, so copies prove nothing.
 
 Defined results: null text has no spans and stays null when masked.  Spans of
 different kinds may overlap; a masked overlap gets the label of the first.
@@ -28,7 +32,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.session import work_dir
@@ -36,6 +40,7 @@ from logweir.session import work_dir
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 TEXTS_AT_ONCE = 200
+CONFIDENCE = 1.96  # standard deviations: 95 %
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -56,7 +61,7 @@ def _emails(text: str) -> Iterator[Span]:
         local = len(before) - len(before.rstrip(_LOCAL_PART))
         if local:
             yield match.start() - local, match.end(), "email"
-            after = match.end()
+        after = match.end() if local else match.start() + 1
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -117,8 +122,17 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "term": list(counts), "n": list(counts.values())}).astype({"n": "Int64"})
 
 
-def disclosing_terms(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(term)``: the lower-case words of ``docs(text)`` that reveal a protected value."""
+def _least_share(hits: Column, tries: Column) -> Column:
+    """Lower end of the Wilson interval for a share of which ``hits`` in ``tries`` are known."""
+    z2 = CONFIDENCE**2
+    share = hits / tries
+    return (share + z2 / (2 * tries) - CONFIDENCE * F.sqrt(share * (1 - share) / tries + z2 / (4 * tries * tries))) / (
+        1 + z2 / tries)
+
+
+def disclosing_terms(docs: DataFrame, threshold: float = 0.8, least_share: float = 0.5) -> DataFrame:
+    """``(term, everywhere)``: the lower-case words of ``docs(text)`` that reveal a protected value,
+    and whether they do so in texts without it, too."""
     spark = docs.sparkSession
     stored = [work_dir(spark, "disclosure", fresh=True) for _ in range(2)]
     (docs.select("text").where(F.col("text").isNotNull()).distinct()
@@ -142,8 +156,10 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 .select("term", "with_entity", "together").distinct())
     share = F.col("with_entity") / total
     given_away = F.lit(1.0) - F.log((F.col("with_term") + 1) / (F.col("together") + share)) / -F.log(share)
-    together.join(of_term, "term").where(given_away >= threshold).select("term").distinct().write.parquet(stored[1])
-    return spark.read.schema("term string").parquet(stored[1])
+    supported = _least_share(F.col("together"), F.col("with_term")) >= least_share
+    (together.join(of_term, "term").where(given_away >= threshold)
+     .groupBy("term").agg(F.max(supported).alias("everywhere")).write.parquet(stored[1]))
+    return spark.read.schema("term string, everywhere boolean").parquet(stored[1])
 
 
 def _hashes(words) -> np.ndarray:
@@ -157,18 +173,25 @@ def _finder(terms: DataFrame) -> Callable[[pd.Series], Iterator[list[Span]]]:
     number follows the vocabulary, which grows far slower than the texts.
     """
     hashed = F.pandas_udf(lambda words: pd.Series(_hashes(words)), "long")
-    found = terms.select(hashed("term").alias("h")).toArrow()["h"].to_numpy()
-    known = terms.sparkSession.sparkContext.broadcast(np.sort(found))
+    found = terms.select(hashed("term").alias("h"), "everywhere").toArrow()
+    order = np.argsort(found["h"].to_numpy())
+    known = terms.sparkSession.sparkContext.broadcast(
+        (found["h"].to_numpy()[order], found["everywhere"].to_numpy()[order]))
 
     def spans_in(texts: pd.Series) -> Iterator[list[Span]]:
         words = [set(_WORD.findall(text)) if text else set() for text in texts]
         lower = list({word.lower() for word in set().union(*words)})
-        hashes, hits = _hashes(lower), set()
-        if len(known.value) and lower:
-            at = np.searchsorted(known.value, hashes).clip(max=len(known.value) - 1)
-            hits = {lower[i] for i in np.flatnonzero(known.value[at] == hashes)}
+        terms, everywhere = known.value
+        near_values, anywhere = set(), set()
+        if len(terms) and lower:
+            hashes = _hashes(lower)
+            at = np.searchsorted(terms, hashes).clip(max=len(terms) - 1)
+            same = terms[at] == hashes
+            near_values = {lower[i] for i in np.flatnonzero(same)}
+            anywhere = {lower[i] for i in np.flatnonzero(same & everywhere[at])}
         for text, own in zip(texts, words, strict=True):
             spans = find_spans(text)
+            hits = near_values if spans else anywhere
             if any(word.lower() in hits for word in own):
                 spans = sorted(spans + [(*match.span(), TERM) for match in _outside(text, spans)
                                         if match.group().lower() in hits],

@@ -120,11 +120,24 @@ def test_a_rare_word_beside_an_address_that_occurs_once_is_masked(spark):
 
 
 def test_disclosing_words_are_masked_wherever_they_occur(spark):
-    far = f"Ngo Zanzibar {prose(1, 60)} ann@mail.example.org {prose(2, 60)} ZANZIBAR"
-    docs = documents(spark, [far, f"{prose(3, 20)} zanzibar", *(prose(i, 300) for i in range(10, 310))])
-    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").limit(2).collect()]
+    far = [f"Ngo Zanzibar {prose(i, 60)} ann@mail.example.org {prose(i + 50, 60)} ZANZIBAR" for i in range(8)]
+    docs = documents(spark, [*far, f"{prose(3, 20)} zanzibar", *(prose(i, 300) for i in range(10, 310))])
+    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").limit(9).collect()]
     assert masked[0].startswith("[TERM] [TERM] ") and masked[0].endswith(" [TERM]") and "[EMAIL]" in masked[0]
-    assert masked[1] == f"{prose(3, 20)} [TERM]"
+    assert masked[8] == f"{prose(3, 20)} [TERM]"
+
+
+def test_rare_words_near_a_single_value_stay_in_other_texts(spark):
+    texts = [f"Zanzibar {prose(1, 60)} ann@mail.example.org", f"{prose(3, 20)} zanzibar",
+             *(prose(i, 300) for i in range(10, 310))]
+    masked = [r.text for r in pii.mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[0].startswith("[TERM] ") and masked[0].endswith("[EMAIL]")
+    assert masked[1:] == texts[1:]
+
+
+def test_many_failed_addresses_take_linear_time():
+    text = " @name.example" * 200_000 + " a@b.example"
+    assert pii.find_spans(text) == [(len(text) - 11, len(text), "email")]
 
 
 # ---- near-duplicates ----
@@ -200,6 +213,17 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}, 200: 200, 201: 200}
 
 
+def test_shuffled_chains_take_few_rounds(spark, monkeypatch):
+    order = list(range(3000))
+    random.Random(2).shuffle(order)
+    tables, own = [], components.work_dir
+    monkeypatch.setattr(components, "work_dir", lambda *a, **k: tables.append(own(*a, **k)) or tables[-1])
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    found = components.connected_components(chain).collect()
+    assert len(found) == 3000 and {r.component for r in found} == {0}
+    assert len(tables) <= 2 * 15  # two for each round
+
+
 # ---- WARC ----
 
 def test_archives_return_every_page(spark):
@@ -401,3 +425,23 @@ def test_packed_ids_equal_those_of_the_tokenizer_library(spark):
         assert own == [(i, s, len(ids[s:s + 512]), zlib.crc32(np.array(ids[s:s + 512], "<u4").tobytes()))
                        for i, s in enumerate(range(0, len(ids), 512))]
     assert packing.pack_documents(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_a_stop_behind_any_letter_gives_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pick, library = random.Random(4), Tokenizer.from_file(path)
+    letters = ["İ", "I", "ı", "e", "É", "e\u0301", "ß", "ŉ", "ǰ", "9", "²", "½", "漢", "\u0307", "x", "VALİLİĞİ", "ﬁ"]
+    stops = [*".,;:!?\"'()-", "..", "."]
+    texts = [" ".join("".join(pick.choices(letters, k=pick.randrange(1, 4))) + pick.choice(stops) for _ in range(40))
+             for _ in range(60)]
+    codes = packing.WordCodes(path)
+    for text in texts + ["BELEDİYESİ, VALİLİĞİ."]:
+        assert np.frombuffer(codes.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_texts_without_letters_have_no_language():
+    made = langid._compressors({"de": b"der die das und", "en": b"the and of to"})
+    assert {langid._classify(t, made)[0] for t in (None, "", "½ ²", "12 _ !", "Ⅷ")} == {"und"}
+    assert langid._classify("the and ½", made)[0] != "und"
