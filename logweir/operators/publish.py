@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from logweir import schemas
 from logweir.functions import md5_partition
-from logweir.operators.admission import accepted_events
+from logweir.operators.admission import accepted_events, rejected_events
 from logweir.operators.batching import MAX_BYTES, assign_batches
 from logweir.sources.stored import path_exists
 from logweir.operators.ordinal import with_ordinal
@@ -34,15 +34,21 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_events(requests: DataFrame, log_path: str, refused_path: str, now) -> None:
-    """Append the accepted events of ``requests`` to the log.  Events over the size
-    of a send are written to ``refused_path`` instead, with their reason."""
+    """Append the accepted events of ``requests`` to the log.  Rejected events, and those
+    over the size of a send, are written to ``refused_path`` instead, once, with their reason."""
     spark = requests.sparkSession
     log = read_published(spark, log_path)
     events = accepted_events(requests, with_producer=True).dropDuplicates(["request_id", "pos"])
     fresh = events.join(log.select("request_id", "pos"), ["request_id", "pos"], "left_anti")
     oversize = F.octet_length("body") > MAX_BYTES
-    (fresh.where(oversize).select("request_id", "pos", F.lit("oversize").alias("reject_reason"))
-     .write.mode("append").parquet(refused_path))
+    refused = rejected_events(requests).unionByName(
+        fresh.where(oversize).select("request_id", "pos", F.lit("oversize").alias("reject_reason"))).distinct()
+    if path_exists(spark, refused_path):
+        known = spark.read.schema(REFUSED).parquet(refused_path).alias("known")
+        refused = refused.alias("new").join(
+            known, (F.col("new.request_id") == F.col("known.request_id"))
+            & F.col("new.pos").eqNullSafe(F.col("known.pos")), "left_anti")
+    refused.write.mode("append").parquet(refused_path)
     # Numbering writes a checkpoint, so the rows are fixed before the log changes.
     sent = with_ordinal(assign_batches(fresh.where(~oversize)),
                         ["tick_start", "producer_id", "batch_no", "event_time", "request_id", "pos"], "_nth")

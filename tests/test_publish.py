@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from logweir import schemas
 from logweir.operators import admission as A
 from logweir.operators import decode as D
 from logweir.operators import publish as U
@@ -30,6 +31,20 @@ def test_the_log_holds_each_accepted_event_once(spark, tmp_path):
     assert per_batch.where("n > 1").count() == 0
 
 
+def test_refused_events_are_written_once_with_their_reason(spark, tmp_path):
+    bodies = ['{"message": " "}', '{"message": "%s"}' % ("x" * 1_000_001), '{"message": "fine"}', "{"]  # made up
+    requests = spark.createDataFrame([(i, 0, "single", dt.datetime(2026, 2, 2, 0, 0, i), b) for i, b in enumerate(bodies)],
+                                     schemas.REQUESTS)
+    paths = str(tmp_path / "log"), str(tmp_path / "refused")
+    for _ in range(3):
+        U.publish_events(requests, *paths, NOW)
+    refused = spark.read.schema(U.REFUSED).parquet(paths[1]).collect()
+    rejected = {(r.request_id, r.pos, r.reject_reason) for r in A.rejected_events(requests).collect()}
+    assert {r[0] for r in rejected} == {0, 3}
+    assert sorted(map(tuple, refused), key=repr) == sorted(rejected | {(1, 0, "oversize")}, key=repr)
+    assert [r.request_id for r in U.read_published(spark, paths[0]).collect()] == [2]
+
+
 def test_requests_reach_the_store_exactly_once(spark):
     base = sf_dir("sf0.001")
     events = A.accepted_events(spark.read.parquet(f"{base}/requests.parquet"))
