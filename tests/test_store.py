@@ -125,7 +125,42 @@ def test_relational_sink_appends_once(spark, tmp_path):
     assert n == rows.count() > 0
     assert jdbc.append_new(rows, url, "EVENT_LOGS") == 0
     assert jdbc.append_new(rows.limit(0), url, "EVENT_LOGS") == 0
-    assert jdbc.read_table(spark, url, "EVENT_LOGS").count() == n
+    stored = jdbc.read_table(spark, url, "EVENT_LOGS")
+    assert stored.count() == n and stored.rdd.getNumPartitions() > 1
+    largest = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < n / 2
+
+
+def test_relational_export_reads_only_blocks_with_new_rows(spark, tmp_path):
+    from logweir.sources import jdbc
+    _, logs = _tables(spark, "sf0.001")
+    logs = logs.where("event_key IS NOT NULL").dropDuplicates(["event_key"]).checkpoint()
+    url, path = jdbc.derby_url(str(tmp_path / "db")), str(tmp_path / "files")
+    late = F.col("row_id") % 7 == 0
+    n = jdbc.append_new(logs.where(~late), url, "EVENT_LOGS")
+    assert jdbc.export_new(spark, url, "EVENT_LOGS", path, block_rows=50) == n
+    first = {f.name: f.stat().st_mtime_ns for f in (tmp_path / "files").glob("*.parquet")}
+    assert jdbc.export_new(spark, url, "EVENT_LOGS", path, block_rows=50) == 0
+    assert {f.name for f in (tmp_path / "files").glob("*.parquet")} == set(first)
+    added = jdbc.append_new(logs.where(late), url, "EVENT_LOGS")
+    assert jdbc.export_new(spark, url, "EVENT_LOGS", path) == added > 0
+    assert all((tmp_path / "files" / name).stat().st_mtime_ns == at for name, at in first.items())
+    held = jdbc.read_table(spark, url, "EVENT_LOGS")
+    exported = spark.read.parquet(path)
+    assert exported.count() == n + added
+    assert exported.exceptAll(held).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 10])
+def test_blocks_of_ids_cover_every_id_once(rows):
+    from logweir.sources import jdbc
+    for row_id in range(-25, 26):
+        inside = []
+        for block in range(-26, 27):
+            _, _, low, _, high = jdbc._ids_of(block, rows).split()
+            if int(low) <= row_id <= int(high):
+                inside.append(block)
+        assert inside == [int(row_id / rows)]
 
 
 def test_constraint_violations_flags_made_up_rows(spark):
