@@ -23,6 +23,7 @@ from logweir.streaming import admission as SA
 from logweir.streaming import batches as B
 from logweir.streaming import ingest as SI
 from logweir.streaming import monitor as M
+from logweir.streaming import overdue as O
 from logweir.streaming import sinks
 
 FILES_PER_TRIGGER = 8
@@ -143,6 +144,16 @@ def live_poison_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.read_windows(spark, f"{root}/out", M.POISON_SCHEMA, "minute")
 
 
+def overdue_messages(spark: SparkSession, base_dir: str, limit: dt.timedelta = O.LIMIT) -> DataFrame:
+    """Messages that were stored later than ``limit`` after they were enqueued, or not
+    at all, found while log and store are read as streams."""
+    root = work_dir(spark, "overdue", fresh=True)
+    log = spark.readStream.schema(schemas.ENVELOPES).parquet(table_path(base_dir, "envelopes*"))
+    stored = spark.readStream.schema(schemas.EVENT_LOGS).parquet(table_path(base_dir, "event_logs*"))
+    O.start_overdue_watch(log, stored, f"{root}/out", f"{root}/checkpoint", limit).awaitTermination()
+    return O.read_overdue(spark, f"{root}/out")
+
+
 def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three independent readers of one log (store, monitoring, archive), each
     with its own checkpoint; returns what each read and wrote."""
