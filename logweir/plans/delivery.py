@@ -171,9 +171,13 @@ SELECT *, CAST(enqueued_at AT TIME ZONE 'UTC' AS DATE) AS enqueued_date FROM env
 
 
 def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keep one day of the log before its latest enqueue time."""
-    return V.apply_retention(table(spark, base_dir, "envelopes"),
-                             latest_enqueue_time(spark, base_dir), days=1)
+    """Keep one day of the log before its latest enqueue time; older dates are removed."""
+    now = latest_enqueue_time(spark, base_dir)
+    env = table(spark, base_dir, "envelopes")
+    if now is None:
+        return env
+    kept = files.keep_since(env, V.retention_cutoff(now, days=1))
+    return V.apply_retention(kept, now, days=1).select(*env.columns)
 
 
 APPLY_RETENTION_SQL = """

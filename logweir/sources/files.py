@@ -9,12 +9,16 @@ partitions.  Rewritten tables go to a new version folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweir import schemas
 from logweir.functions import epoch_date
+from logweir.session import work_dir
 from logweir.sources.stored import run_key
 
 ARCHIVE_PARTITIONS = ["partition_id", "enqueued_date"]
@@ -48,6 +52,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                      & (F.col("name") == F.col("_name"))).select(*ARCHIVE_COLUMNS)
 
 
+def keep_since(env: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Archive envelopes by enqueue date, then drop the dates that ended before ``cutoff``.
+
+    The archive is a new managed table of this run, in a catalog database under the
+    shared folder, so the catalog removes the folders of dropped dates itself.  Returns
+    the archived rows, including those of the cutoff's date from before it.
+    """
+    spark = env.sparkSession
+    database = f"kept_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_dir(spark, 'kept', database)}'")
+    log = f"{database}.envelopes"
+    (env.withColumn("enqueued_date", epoch_date("enqueued_at"))
+     .write.format("parquet").partitionBy("enqueued_date").saveAsTable(log))
+    dates = [row.partition.split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {log}").collect()]
+    first = f"{cutoff.astimezone(dt.timezone.utc):%Y-%m-%d}"
+    expired = ", ".join(f"PARTITION (enqueued_date = '{date}')" for date in dates if date < first)
+    if expired:
+        spark.sql(f"ALTER TABLE {log} DROP {expired}")
+    return spark.table(log)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

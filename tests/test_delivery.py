@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from logweir.operators import decode as D
 from logweir.operators import delivery as V
 from logweir.plans import delivery as P
 from logweir.schemas import ENVELOPES
+from logweir.sources import files
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -28,7 +30,6 @@ def test_delivery_matches_sql(spark, folder, name, sql):
 
 
 def test_archive_twice_does_not_double(spark, tmp_path):
-    from logweir.sources import files
     env = spark.read.schema(ENVELOPES).parquet(f"{sf_dir('sf0.001')}/envelopes.parquet")
     path = str(tmp_path / "archive")
     files.write_archive(env, path)
@@ -37,7 +38,6 @@ def test_archive_twice_does_not_double(spark, tmp_path):
 
 
 def test_a_corrected_batch_leaves_no_old_rows(spark, tmp_path):
-    from logweir.sources import files
     env = spark.read.schema(ENVELOPES).parquet(f"{sf_dir('sf0.001')}/envelopes.parquet")
     path, batch = str(tmp_path / "archive"), env.agg(F.min("batch_id")).first()[0]
     files.write_archive(env, path)
@@ -108,3 +108,14 @@ def test_reconciliation_and_lag_by_brute_force(spark, folder):
     lag_got = {r.partition_id: (r.stored_rows, r.avg_lag_ms, r.max_lag_ms)
                for r in V.partition_lag(c, stored).collect()}
     assert lag_got == lag_want
+
+
+def test_retention_removes_the_folders_of_expired_dates(spark):
+    env = spark.read.schema(ENVELOPES).parquet(f"{sf_dir('sf0.001')}/envelopes.parquet")
+    cutoff = dt.datetime(2026, 2, 20, 12, tzinfo=dt.timezone.utc)
+    kept = files.keep_since(env, cutoff)
+    folder = os.path.dirname(os.path.dirname(kept.inputFiles()[0].removeprefix("file:")))
+    dates = {name.split("=")[1] for name in os.listdir(folder) if "=" in name}
+    enqueued = {str(r[0]) for r in env.select(F.to_date("enqueued_at")).distinct().collect()}
+    assert dates == {d for d in enqueued if d >= "2026-02-20"} < enqueued
+    assert kept.count() == env.where("enqueued_at >= '2026-02-20'").count()
