@@ -83,6 +83,8 @@ def _search(codes, norms, own, vectors, ids, queries, query_ids, centre, rotatio
     padded[:, :size] = turned / np.sqrt(size)
     spread = np.sqrt(np.maximum(1 - own**2, 0)) / own / np.sqrt(max(size - 1, 1))
     columns = np.ascontiguousarray(codes.T)
+    # Repeated ids take one place each, so the bound counts distinct ids.
+    distinct, first = np.unique(ids, return_index=True)
     for query, query_id, flat, length in zip(queries, query_ids, padded, np.linalg.norm(turned, axis=1),
                                              strict=True):
         # A table for each byte of the code replaces eight multiplications by one look-up.
@@ -91,11 +93,7 @@ def _search(codes, norms, own, vectors, ids, queries, query_ids, centre, rotatio
         middle = norms**2 + length**2 - 2 * norms * product
         error = 2 * ERROR_BOUND * norms * length * spread
         other = ids != query_id
-        upper = (middle + error)[other]
-        if len(upper) > k:
-            # Repeated ids take one place each, so the bound counts distinct ids.
-            _, first = np.unique(ids[other], return_index=True)
-            upper = upper[first]
+        upper = (middle + error)[first[distinct != query_id]]
         limit = np.partition(upper, k - 1)[k - 1] if len(upper) > k else np.inf
         near = np.flatnonzero(other & (middle - error <= limit + 1e-9))
         exact = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_BYTES = 100_000_000
 BATCH_CHARS = 4_000_000
 
 
@@ -76,6 +77,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         split, by_rank = regex.compile(PATTERN).findall, ranks.value
         tokens = {rank: token for token, rank in by_rank.items()}
         known: dict[str, list[int]] = {}
+        held = 0  # bytes of known words and their ids
 
         def block(doc_ids, ids):
             decoded = [b"".join(map(tokens.__getitem__, own)) for own in ids]
@@ -87,10 +89,12 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
             doc_ids, ids, size = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = split(text.as_py() or "")
-                if len(known) > CACHED_WORDS:
+                if held > CACHED_BYTES:
                     known.clear()
+                    held = 0
                 for word in set(words).difference(known):
                     known[word] = encode_word(word.encode(), by_rank)
+                    held += sys.getsizeof(word) + sys.getsizeof(known[word])
                 doc_ids.append(doc_id)
                 ids.append([i for word in words for i in known[word]])
                 size += len(text.as_py() or "")

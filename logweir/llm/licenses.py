@@ -1,8 +1,10 @@
 """Finding licence texts and notices in documents by alignment.
 
-The words of a text are aligned with those of a template so that the most are
-equal and in order in both.  Coverage is the share of the template's words that
-are aligned.  Edited, reflowed and interrupted copies are found, and so is every
+The words of a place are aligned with those of a template by patience: words that occur
+once in both are anchors, the most anchors that rise in both are kept, and the gaps between
+them are aligned in the same way.  Gaps without anchors, and places where anchors mislead,
+are aligned so that the most words are equal.  Coverage is the share of the template's
+words that are aligned.  Edited, reflowed and interrupted copies are found, and so is every
 copy of several, up to twice as long as the template.
 
 Only the surroundings of a template's rarest words are aligned, of as many words
@@ -20,7 +22,6 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from importlib.resources import files
-from itertools import islice
 from math import ceil
 
 import pandas as pd
@@ -134,7 +135,7 @@ def _rows(text: Iterable[str], masks: dict[str, int], size: int) -> Iterator[int
         yield row
 
 
-def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
+def longest(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """The most pairs of positions with equal words that rise in both lists."""
     rows = list(_rows(text, _masks(template), len(template)))
     pairs, a, b = [], len(text), len(template)
@@ -149,6 +150,45 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
+def _once(words: list[str]) -> dict[str, int]:
+    """The place of each word that occurs once."""
+    counts = Counter(words)
+    return {word: i for i, word in enumerate(words) if counts[word] == 1}
+
+
+def _most_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most of ``pairs``, which rise in the first place, that also rise in the second."""
+    lowest, ends, before = [], [], {}  # by length, the lowest last value and its pair
+    for pair in pairs:
+        length = bisect_left(lowest, pair[1])
+        lowest[length:length + 1], ends[length:length + 1] = [pair[1]], [pair]
+        before[pair] = ends[length - 1] if length else None
+    chain, pair = [], ends[-1] if ends else None
+    while pair:
+        chain.append(pair)
+        pair = before[pair]
+    return chain[::-1]
+
+
+def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
+    """Pairs of positions with equal words that rise in both lists, by patience."""
+    pairs, gaps = [], [(0, len(text), 0, len(template))]
+    while gaps:
+        a, a_end, b, b_end = gaps.pop()
+        own, other = text[a:a_end], template[b:b_end]
+        places = _once(other)
+        anchors = _most_rising([(a + i, b + places[word]) for word, i in _once(own).items() if word in places])
+        if not anchors:
+            pairs += [(a + i, b + j) for i, j in longest(own, other)]
+            continue
+        pairs += anchors
+        for i, j in [*anchors, (a_end, b_end)]:
+            if a < i and b < j:
+                gaps.append((a, i, b, j))
+            a, b = i + 1, j + 1
+    return sorted(pairs)
+
+
 class Template:
     """A licence text, prepared for the search."""
 
@@ -188,21 +228,30 @@ class Template:
         return next((i for i, n in enumerate(self.gained(words, masks), 1) if n >= self.need), None)
 
     def closest(self, words: Iterable[str], masks: dict[str, int]) -> int:
-        """The number of words at which the gain outweighs the length most."""
-        return max(enumerate(self.gained(words, masks), 1), key=lambda x: (2 * x[1] - x[0], -x[0]))[0]
+        """The number of words that cover enough at which the gain outweighs the length most."""
+        enough = ((i, n) for i, n in enumerate(self.gained(words, masks), 1) if n >= self.need)
+        return max(enough, key=lambda x: (2 * x[1] - x[0], -x[0]))[0]
 
     def places(self, words: list[str], start: int, stop: int) -> Iterator[dict]:
         """Every place between ``start`` and ``stop``; places don't overlap."""
-        while taken := self.reach(islice(words, start, stop), self.forward):
+        most = 2 * self.size  # words of a place
+        while start < stop:
+            ahead = words[start:min(stop, start + 2 * most)]
+            taken = self.reach(ahead, self.forward)
+            if taken is None:
+                start += most + 1 if start + len(ahead) < stop else len(ahead)
+                continue
             end = start + taken
             first = end - self.reach(reversed(words[start:end]), self.backward)
-            if end - first > 2 * self.size:
-                start = first + 1  # too scattered, as is all that starts before
+            if end - first > most:
+                start = end + 1 - most  # too scattered, as is all that starts before
                 continue
-            end = first + self.closest(words[first:min(stop, first + 2 * self.size)], self.forward)
-            low = max(start, end - 2 * self.size)
+            end = first + self.closest(words[first:min(stop, first + most)], self.forward)
+            low = max(start, end - most)
             first = end - self.closest(reversed(words[low:end]), self.backward)
             pairs = align(words[first:end], self.words)
+            if len(pairs) < self.need:
+                pairs = longest(words[first:end], self.words)
             yield {"license": self.name, "coverage": len(pairs) / self.size,
                    "start": first + pairs[0][0], "end": first + pairs[-1][0] + 1}
             start = end

@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -326,10 +327,39 @@ def test_alignment_is_a_rising_match():
     for _ in range(200):
         a, b = ([pick.choice(WORDS) for _ in range(pick.randrange(25))] for _ in range(2))
         pairs = licenses.align(a, b)
+        assert len(pairs) <= len(licenses.longest(a, b)) and bool(pairs) == bool(set(a) & set(b))
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(x < x2 and y < y2 for (x, y), (x2, y2) in zip(pairs, pairs[1:]))
 
 
+def test_alignment_keeps_the_most_anchors():
+    assert licenses.align("a b x c d".split(), "b a x c y d".split()) == [(1, 0), (2, 2), (3, 3), (4, 5)]
+    # Words that repeat in the whole are anchors within a gap.
+    assert licenses.align("the a m the b".split(), "the a m the b".split()) == [(i, i) for i in range(5)]
+
+
+def test_places_exist_where_a_plain_search_finds_one():
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(accumulate(range(1, len(row)), lambda last, j: max(
+                last, row[j], row[j - 1] + (x == b[j - 1])), initial=0))
+        return row[-1]
+
+    pick, found = random.Random(11), 0
+    for _ in range(300):
+        own = [pick.choice("abcdefgh") for _ in range(pick.randrange(3, 8))]
+        words = [pick.choice("abcdefghij") for _ in range(60)]
+        template = licenses.Template("t", own, 0.8)
+        places = list(template.places(words, 0, len(words)))
+        size = len(own)
+        plain = any(common(words[i:i + 2 * size], own) >= template.need for i in range(len(words)))
+        assert bool(places) == plain
+        assert all(common(words[p["start"]:p["end"]], own) >= template.need for p in places)
+        found += plain
+    assert 30 < found < 270
+
+
 # ---- URLs ----
 
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
