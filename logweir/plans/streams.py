@@ -24,10 +24,13 @@ from logweir.streaming import batches as B
 from logweir.streaming import ingest as SI
 from logweir.streaming import monitor as M
 from logweir.streaming import overdue as O
-from logweir.streaming import sinks
+from logweir.streaming import positions, sinks
 
 FILES_PER_TRIGGER = 8
 CUTOVER = dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc)
+# When each reader of the log was stopped; None if it wasn't.
+STOPS = {"store": None, "monitoring": dt.datetime(2026, 2, 24, tzinfo=dt.timezone.utc),
+         "archive": dt.datetime(2026, 2, 21, tzinfo=dt.timezone.utc)}
 
 
 def admission_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,6 +157,15 @@ def overdue_messages(spark: SparkSession, base_dir: str, limit: dt.timedelta = O
     return O.read_overdue(spark, f"{root}/out")
 
 
+def reader_positions(spark: SparkSession, base_dir: str, stops: dict[str, dt.datetime | None] | None = None) -> DataFrame:
+    """How far three readers of the log, of which two were stopped, have got in each
+    partition, and what still waits for them."""
+    root = work_dir(spark, "positions", fresh=True)
+    stops = stops or STOPS
+    positions.read_until(table(spark, base_dir, "envelopes"), root, stops)
+    return positions.reader_positions(spark, root, list(stops))
+
+
 def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three independent readers of one log (store, monitoring, archive), each
     with its own checkpoint; returns what each read and wrote."""
