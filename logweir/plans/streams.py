@@ -27,6 +27,8 @@ from logweir.streaming import overdue as O
 from logweir.streaming import positions, sinks
 
 FILES_PER_TRIGGER = 8
+# Each micro-batch has a fixed cost, so their number doesn't grow with the input.
+MICRO_BATCHES = 3
 CUTOVER = dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc)
 # When each reader of the log was stopped; None if it wasn't.
 STOPS = {"store": None, "monitoring": dt.datetime(2026, 2, 24, tzinfo=dt.timezone.utc),
@@ -55,7 +57,7 @@ def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _landed(spark, base_dir, root)
     targets = I.IngestTargets.under(root, indexed=True)
     q = SI.start_ingest_stream(spark, log, table(spark, base_dir, "event_logs"), targets,
-                               f"{root}/checkpoint", max_files_per_trigger=FILES_PER_TRIGGER)
+                               f"{root}/checkpoint", max_files_per_trigger=sinks.files_per_trigger(spark, log, MICRO_BATCHES))
     q.awaitTermination()
     return read_store(spark, targets.store)
 

@@ -23,7 +23,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir import schemas
@@ -33,21 +32,17 @@ from logweir.operators import store as S
 from logweir.sources.stored import read_store, run_key
 from logweir.streaming import sinks
 
-LANDED_SCHEMA = T.StructType([f for f in schemas.ENVELOPES.fields if f.name != "batch_id"]
-                             + [T.StructField("batch_id", T.LongType())])
-
 
 def land_log(envelopes: DataFrame, path: str) -> None:
-    """Land delivered envelopes as files, one file per delivery batch."""
-    (envelopes.repartition("batch_id").write.mode("append")
-     .partitionBy("batch_id").parquet(path))
+    """Land delivered envelopes as files that hold whole delivery batches."""
+    sinks.land(envelopes, path, "batch_id")
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                     since=None) -> DataFrame:
     """The landed log as a stream with an explicit schema.  ``since`` starts at
     an enqueue time (used when no checkpoint exists)."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(schemas.ENVELOPES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(path).select(*schemas.ENVELOPE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Idempotent micro-batch sinks shared by the streams.
+"""Landed files that streams read, and idempotent micro-batch sinks.
 
 Spark replays a micro-batch after a failure with the same epoch id and the
 same input.  Writing each epoch to its own folder, in overwrite mode, makes
@@ -7,12 +7,26 @@ the replay replace the first attempt instead of adding to it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.sources.stored import new_run_name, path_exists
 
 
+def land(rows: DataFrame, path: str, key: str) -> None:
+    """Land ``rows`` as files for a stream: one for each shuffle partition of the session,
+    so their number doesn't grow with the rows.  Rows with the same ``key`` share a file."""
+    files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(files, key).write.mode("append").parquet(path)
+
+
+def files_per_trigger(spark: SparkSession, path: str, micro_batches: int) -> int:
+    """How many of the landed files at ``path`` make one of ``micro_batches`` equal parts."""
+    return max(1, math.ceil(len(spark.read.parquet(path).inputFiles()) / micro_batches))
+
+
 def stream_key(spark: SparkSession, checkpoint: str) -> str:
     """Name of the stream behind ``checkpoint``; later streams sort after earlier ones.
 
