@@ -69,7 +69,7 @@ def ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     log = _landed(spark, base_dir, root)
     targets = I.IngestTargets.under(root, indexed=True)
     return SI.restart_drill(spark, log, table(spark, base_dir, "event_logs"), targets, root,
-                            max_files_per_trigger=FILES_PER_TRIGGER)
+                            max_files_per_trigger=sinks.files_per_trigger(spark, log, MICRO_BATCHES))
 
 
 def requests_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     base = table(spark, base_dir, "event_logs")
     targets = I.IngestTargets.under(f"{root}/store", indexed=True)
     store = SI.start_ingest_stream(spark, log, base, targets, f"{root}/store/checkpoint",
-                                   max_files_per_trigger=FILES_PER_TRIGGER)
+                                   max_files_per_trigger=sinks.files_per_trigger(spark, log, MICRO_BATCHES))
     monitor = M.start_window_sink(M.live_throughput(SI.read_log_stream(spark, log)),
                                   f"{root}/monitor/out", f"{root}/monitor/checkpoint")
 

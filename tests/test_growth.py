@@ -43,3 +43,12 @@ def test_a_log_of_many_deliveries_lands_in_few_files(spark, tmp_path):
     landed = spark.read.schema(schemas.ENVELOPES).parquet(str(tmp_path / "log"))
     assert landed.count() == 100
     assert 3 <= len(landed.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_restart_needs_few_micro_batches_for_many_deliveries(spark, tmp_path):
+    log, targets = str(tmp_path / "log"), I.IngestTargets.under(str(tmp_path))
+    SI.land_log(_envelopes(spark, 100), log)
+    stored = SI.restart_drill(spark, log, spark.createDataFrame([], schemas.EVENT_LOGS), targets, str(tmp_path / "d"),
+                              sinks.files_per_trigger(spark, log, 3))
+    assert stored.count() == stored.select("event_key").distinct().count() == 100
+    assert I.read_runs(spark, targets.metrics, I.METRICS_SCHEMA).select("run").distinct().count() <= 2 * 3
