@@ -26,7 +26,6 @@ from logweir.streaming import monitor as M
 from logweir.streaming import overdue as O
 from logweir.streaming import positions, sinks
 
-FILES_PER_TRIGGER = 8
 # Each micro-batch has a fixed cost, so their number doesn't grow with the input.
 MICRO_BATCHES = 3
 CUTOVER = dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc)
@@ -185,8 +184,8 @@ def fan_out_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
     def archive_batch(batch, epoch_id):
         files.write_archive(batch, f"{root}/archive/out", run_key(archive_name, epoch_id))
 
-    archive = (SI.read_log_stream(spark, log, FILES_PER_TRIGGER).writeStream
-               .foreachBatch(archive_batch)
+    archive = (SI.read_log_stream(spark, log, sinks.files_per_trigger(spark, log, MICRO_BATCHES))
+               .writeStream.foreachBatch(archive_batch)
                .option("checkpointLocation", f"{root}/archive/checkpoint")
                .trigger(availableNow=True).start())
     for query in (store, monitor, archive):
