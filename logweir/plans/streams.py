@@ -40,7 +40,7 @@ def admission_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     SA.land_requests(table(spark, base_dir, "requests"), f"{root}/requests")
     q = SA.start_admission_stream(spark, f"{root}/requests", f"{root}/log", f"{root}/rejects",
                                   f"{root}/checkpoint", ACCEPTED_SCHEMA, REJECT_SCHEMA,
-                                  max_files_per_trigger=2)
+                                  sinks.files_per_trigger(spark, f"{root}/requests", MICRO_BATCHES))
     q.awaitTermination()
     return sinks.read_epochs(spark, f"{root}/log", ACCEPTED_SCHEMA)
 

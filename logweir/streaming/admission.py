@@ -20,9 +20,8 @@ from logweir.streaming import sinks
 
 
 def land_requests(requests: DataFrame, path: str) -> None:
-    """Land requests as files, one per receiving API instance."""
-    (requests.repartition("producer_id").write.mode("append")
-     .partitionBy("producer_id").parquet(path))
+    """Land requests as files, spread evenly however few API instances received them."""
+    sinks.land(requests, path, "request_id")
 
 
 def read_request_stream(spark: SparkSession, path: str,

@@ -38,6 +38,19 @@ def _envelopes(spark, batches):
         F.col("id").alias("batch_id"))
 
 
+def _requests(spark, count):
+    # Made-up requests that one API instance received.
+    return spark.range(count).select(
+        F.col("id").alias("request_id"), F.lit(1).alias("producer_id"), F.lit("single").alias("endpoint"),
+        F.lit(NOW).alias("received_at"), F.lit('{"message": "made up"}').alias("body"))
+
+
+def _logs(spark, count):
+    # Made-up stored rows.
+    rows = [(i, f"key-{i}", "API", "INFO", "made up", None, NOW, NOW, NOW, i) for i in range(count)]
+    return spark.createDataFrame(rows, schemas.EVENT_LOGS)
+
+
 def test_a_log_of_many_deliveries_lands_in_few_files(spark, tmp_path):
     SI.land_log(_envelopes(spark, 100), str(tmp_path / "log"))
     landed = spark.read.schema(schemas.ENVELOPES).parquet(str(tmp_path / "log"))
@@ -52,3 +65,9 @@ def test_a_restart_needs_few_micro_batches_for_many_deliveries(spark, tmp_path):
                               sinks.files_per_trigger(spark, log, 3))
     assert stored.count() == stored.select("event_key").distinct().count() == 100
     assert I.read_runs(spark, targets.metrics, I.METRICS_SCHEMA).select("run").distinct().count() <= 2 * 3
+
+
+def test_requests_of_one_instance_land_in_several_files(spark, tmp_path):
+    SA.land_requests(_requests(spark, 100), str(tmp_path / "in"))
+    landed = spark.read.schema(schemas.REQUESTS).parquet(str(tmp_path / "in"))
+    assert landed.count() == 100 and len(landed.inputFiles()) > 1
