@@ -71,3 +71,10 @@ def test_requests_of_one_instance_land_in_several_files(spark, tmp_path):
     SA.land_requests(_requests(spark, 100), str(tmp_path / "in"))
     landed = spark.read.schema(schemas.REQUESTS).parquet(str(tmp_path / "in"))
     assert landed.count() == 100 and len(landed.inputFiles()) > 1
+
+
+def test_envelopes_of_one_file_are_dealt_before_they_are_sorted(spark):
+    with with_settings(spark, ALL_PARTITIONS):
+        classified = I.classified_once(_envelopes(spark, 1000).coalesce(1), NOW)
+        assert _largest_share(classified) < 0.5
+        classified.unpersist()
