@@ -20,13 +20,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir import schemas
-from logweir.operators import decode as D
 from logweir.operators import ingest as I
 from logweir.operators import store as S
 from logweir.sources.stored import read_store, run_key
@@ -64,7 +62,7 @@ def ingest_micro_batch(batch: DataFrame, epoch_id: int, query_id: str, base: Dat
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     # The source is scanned once: every later read uses the persisted rows.
-    classified = D.classify_envelopes(batch, now).persist(StorageLevel.DISK_ONLY)
+    classified = I.classified_once(batch, now)
     try:
         if classified.isEmpty():
             return 0
