@@ -38,9 +38,12 @@ def _write(entries: DataFrame, path: str, run: str) -> None:
 
 
 def add_run(rows: DataFrame, path: str, run: str) -> None:
-    """Index the keys of stored ``rows``.  Each key's first row counts."""
+    """Index the keys of stored ``rows``.  Each key's first row counts.
+
+    Grouping sorts a task's rows, so they are first dealt over tasks, however large the files are."""
     first = F.min(F.struct("row_id", "event_key", epoch_date("created_at").alias("created_date")))
-    _write(rows.where(F.col("event_key").isNotNull()).groupBy(fold("event_key").alias("_k"))
+    keyed = rows.where(F.col("event_key").isNotNull()).select("row_id", "event_key", "created_at")
+    _write(keyed.repartition("row_id").groupBy(fold("event_key").alias("_k"))
            .agg(first.alias("first")).select("first.event_key", "first.row_id", "first.created_date")
            .withColumn("key_hash", _key_hash()), path, run)
 

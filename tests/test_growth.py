@@ -78,3 +78,10 @@ def test_envelopes_of_one_file_are_dealt_before_they_are_sorted(spark):
         classified = I.classified_once(_envelopes(spark, 1000).coalesce(1), NOW)
         assert _largest_share(classified) < 0.5
         classified.unpersist()
+
+
+def test_stored_rows_are_dealt_before_their_keys_are_indexed(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(key_index, "_write", lambda entries, path, run: written.append(entries))
+    key_index.add_run(_logs(spark, 10), "", "")
+    assert "hashpartitioning(row_id" in _plan(written[0])
