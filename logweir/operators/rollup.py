@@ -14,10 +14,13 @@ SUMMARY_SCHEMA = ("event_date date, source string, level string, rows long, part
 def daily_summary(rows: DataFrame) -> DataFrame:
     """Stored rows per day of the event, source and level.  Sources and levels that
     compare equal share a group, labelled by its least spelling."""
-    return (rows.groupBy(epoch_date("event_time").alias("event_date"), fold("source"), fold("level"))
+    # Counted by exact spelling first: few groups are left to be sorted for their least spelling.
+    exact = (rows.groupBy(epoch_date("event_time").alias("event_date"), "source", "level", "partition_key")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("first"), F.max("created_at").alias("last")))
+    return (exact.groupBy("event_date", fold("source"), fold("level"))
             .agg(F.min("source").alias("source"), F.min("level").alias("level"),
-                 F.count(F.lit(1)).alias("rows"), F.count_distinct("partition_key").alias("partition_keys"),
-                 F.min("created_at").alias("first_stored"), F.max("created_at").alias("last_stored"))
+                 F.sum("n").alias("rows"), F.count_distinct("partition_key").alias("partition_keys"),
+                 F.min("first").alias("first_stored"), F.max("last").alias("last_stored"))
             .select("event_date", "source", "level", "rows", "partition_keys", "first_stored", "last_stored"))
 
 

@@ -85,3 +85,9 @@ def test_stored_rows_are_dealt_before_their_keys_are_indexed(spark, monkeypatch)
     monkeypatch.setattr(key_index, "_write", lambda entries, path, run: written.append(entries))
     key_index.add_run(_logs(spark, 10), "", "")
     assert "hashpartitioning(row_id" in _plan(written[0])
+
+
+def test_the_summary_sorts_groups_and_not_rows(spark):
+    plan = _plan(rollup.daily_summary(_logs(spark, 10)))
+    nearest_to_scan = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in nearest_to_scan
