@@ -59,7 +59,7 @@ def insert_if_absent(records: DataFrame, stored: DataFrame,
     """Records whose key is new: deduplicated to the earliest delivery, and
     absent from the stored table."""
     if outcomes is None:
-        outcomes = key_outcomes(records, stored)
+        outcomes = key_outcomes(records, stored_among(records, stored))
     return outcomes.where(~F.col("stored")).select("first.*").drop("batch_id")
 
 

@@ -91,3 +91,10 @@ def test_the_summary_sorts_groups_and_not_rows(spark):
     plan = _plan(rollup.daily_summary(_logs(spark, 10)))
     nearest_to_scan = [line for line in plan.splitlines() if "Aggregate" in line][-1]
     assert "HashAggregate" in nearest_to_scan
+
+
+def test_only_stored_keys_among_the_records_are_grouped(spark):
+    logs = _logs(spark, 10)
+    records = logs.limit(5).withColumns({"partition_id": F.lit(0), "batch_id": F.lit(0).cast("long")})
+    new = S.insert_if_absent(records, logs)
+    assert "LeftSemi" in _plan(new) and new.count() == 0
