@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from logweir import schemas
 from logweir.functions import md5_partition
-from logweir.operators.admission import accepted_events, rejected_events
+from logweir.operators.admission import accepted_events, parse_requests, rejected_events
 from logweir.operators.batching import MAX_BYTES, assign_batches
+from logweir.session import keep
 from logweir.sources.stored import path_exists
 from logweir.operators.ordinal import with_ordinal
 
@@ -36,12 +37,21 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def publish_events(requests: DataFrame, log_path: str, refused_path: str, now) -> None:
     """Append the accepted events of ``requests`` to the log.  Rejected events, and those
     over the size of a send, are written to ``refused_path`` instead, once, with their reason."""
-    spark = requests.sparkSession
+    # Parsing takes most of the time: it is spread over all tasks and done once.
+    parsed = keep(parse_requests(requests.repartition("request_id")))
+    try:
+        _publish(parsed, log_path, refused_path, now)
+    finally:
+        parsed.unpersist()
+
+
+def _publish(parsed: DataFrame, log_path: str, refused_path: str, now) -> None:
+    spark = parsed.sparkSession
     log = read_published(spark, log_path)
-    events = accepted_events(requests, with_producer=True).dropDuplicates(["request_id", "pos"])
+    events = accepted_events(parsed, with_producer=True, parsed=parsed).dropDuplicates(["request_id", "pos"])
     fresh = events.join(log.select("request_id", "pos"), ["request_id", "pos"], "left_anti")
     oversize = F.octet_length("body") > MAX_BYTES
-    refused = rejected_events(requests).unionByName(
+    refused = rejected_events(parsed, parsed).unionByName(
         fresh.where(oversize).select("request_id", "pos", F.lit("oversize").alias("reject_reason"))).distinct()
     if path_exists(spark, refused_path):
         known = spark.read.schema(REFUSED).parquet(refused_path).alias("known")

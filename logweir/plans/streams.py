@@ -77,8 +77,7 @@ def requests_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "requests-to-store", fresh=True)
 
     def publish(batch, epoch_id):
-        U.publish_events(batch.persist(), f"{root}/log", f"{root}/refused", dt.datetime.now(dt.timezone.utc))
-        batch.unpersist()
+        U.publish_events(batch, f"{root}/log", f"{root}/refused", dt.datetime.now(dt.timezone.utc))
 
     # A pattern, because the table may be one file, and streams read folders.
     requests = SA.read_request_stream(spark, table_path(base_dir, "requests*"))

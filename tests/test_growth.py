@@ -14,7 +14,6 @@ from logweir.session import with_settings
 from logweir.streaming import admission as SA
 from logweir.streaming import ingest as SI
 from logweir.streaming import sinks
-from tests.conftest import sf_dir
 
 NOW = dt.datetime(2026, 3, 1)
 ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,3 +97,11 @@ def test_only_stored_keys_among_the_records_are_grouped(spark):
     records = logs.limit(5).withColumns({"partition_id": F.lit(0), "batch_id": F.lit(0).cast("long")})
     new = S.insert_if_absent(records, logs)
     assert "LeftSemi" in _plan(new) and new.count() == 0
+
+
+def test_publishing_parses_requests_once(spark, tmp_path, monkeypatch):
+    calls, parse = [], A.parse_requests
+    for module in (A, U):
+        monkeypatch.setattr(module, "parse_requests", lambda rows: calls.append(1) or parse(rows), raising=False)
+    U.publish_events(_requests(spark, 10), str(tmp_path / "log"), str(tmp_path / "refused"), NOW)
+    assert len(calls) == 1
