@@ -14,6 +14,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -471,6 +472,23 @@ def test_a_stop_behind_any_letter_gives_the_ids_of_the_library():
         assert np.frombuffer(codes.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_encoded_once_for_all_texts_and_tasks_of_a_process(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoded, encode = Tokenizer.from_file(path), [], packing.WordCodes._encode
+    monkeypatch.setattr(packing.WordCodes, "_encode", lambda self, words: encoded.append(words) or encode(self, words))
+    texts = ["Once encoded, TWICE used.", None, "twice used once <|ENDOFTEXT|> Élan", "It's DON'T x1"]
+    batch = pa.record_batch({"doc_id": [4, 3, 2, 1], "text": texts})
+    packing._word_codes.cache_clear()
+    for _ in range(2):
+        found = list(packing._encoded(batch, packing._word_codes(path)))
+        assert [(i, np.frombuffer(ids, "<u4").tolist()) for i, ids in found] == [
+            (i, library.encode(t or "", add_special_tokens=False).ids)
+            for i, t in zip([4, 3, 2, 1], texts, strict=True)]
+    assert len(encoded) == 1
+
+
 def test_texts_without_letters_have_no_language():
     made = langid._compressors({"de": b"der die das und", "en": b"the and of to"})
     assert {langid._classify(t, made)[0] for t in (None, "", "½ ²", "12 _ !", "Ⅷ")} == {"und"}
