@@ -472,6 +472,16 @@ def test_a_stop_behind_any_letter_gives_the_ids_of_the_library():
         assert np.frombuffer(codes.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_links_at_the_limit_are_kept_when_sketches_differ_by_chance(spark):
+    texts = []
+    for seed in (23051, 10150, 67780):  # their registers agree much less than their shingles
+        pick = random.Random(seed)
+        words = [str(pick.randrange(10**6)) for _ in range(44)]
+        texts += [" ".join(words[3:]), " ".join(words[:-3])]
+    rows = neardup.near_duplicates(documents(spark, texts), 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_words_are_encoded_once_for_all_texts_and_tasks_of_a_process(monkeypatch):
     from tokenizers import Tokenizer
 
