@@ -499,6 +499,30 @@ def test_words_are_encoded_once_for_all_texts_and_tasks_of_a_process(monkeypatch
     assert len(encoded) == 1
 
 
+def test_words_that_differ_in_capitals_or_stops_are_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoded, encode = Tokenizer.from_file(path), [], packing.WordCodes._encode
+    monkeypatch.setattr(packing.WordCodes, "_encode", lambda self, words: encoded.extend(words) or encode(self, words))
+    texts = ["Packing, PACKING. packing", None, "packing!\nPacking? packing:", ""]
+    found = packing.WordCodes(path).of_all(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(encoded) == ["", "!", ",", ".", ":", "?", "packing"]
+
+
+def test_texts_encoded_apart_and_sliced_batches_keep_their_order(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    codes, texts = packing.WordCodes(path), [prose(n, 5 * n) if n % 4 else None for n in range(30)]
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 300)
+    batch = pa.record_batch({"doc_id": list(range(30)), "text": texts})
+    want = [(n, codes.of(text)) for n, text in enumerate(texts)]
+    assert list(packing._encoded(batch, codes)) == want
+    assert list(packing._encoded(batch.slice(7, 12), codes)) == want[7:19]
+    assert list(packing._encoded(batch.slice(0, 0), codes)) == []
+
+
 def test_texts_without_letters_have_no_language():
     made = langid._compressors({"de": b"der die das und", "en": b"the and of to"})
     assert {langid._classify(t, made)[0] for t in (None, "", "½ ²", "12 _ !", "Ⅷ")} == {"und"}
